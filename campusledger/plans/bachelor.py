@@ -11,8 +11,8 @@ the ODS keeps the first row per key, a key's ODS row never changes after it
 first appears, so each SCD2 fact holds one open version per key starting on
 the key's first load day.
 
-Every ``*_job``-style function takes ``(spark, tables_dir)`` and returns a lazy
-DataFrame.
+The query entry points at the end of the module take ``(spark, tables_dir)``
+and return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from campusledger.operators.dedup import (
 )
 from campusledger.operators.joins import join_checked
 from campusledger.operators.keys import sequential_ids
+from campusledger.session import materialize
 from campusledger.sources.landing import read_table
 
 LINEAGE = list(SOURCE_ORDER)
@@ -171,7 +172,8 @@ class BachelorOds:
         self.scores = ods_scores(spark, tables_dir, with_lineage=True)
         self.contracts = ods_contracts(spark, tables_dir, with_lineage=True)
         self.criteria = ods_criteria(spark, tables_dir)
-        self.mapping = harmonization_map(self.apps, self.scores, self.contracts)
+        # one row per distinct name: computed once, read by every harmonised table
+        self.mapping = materialize(harmonization_map(self.apps, self.scores, self.contracts))
         self.h_apps = harmonize(self.apps, self.mapping)
         self.h_scores = harmonize(self.scores, self.mapping)
         self.h_contracts = harmonize(self.contracts, self.mapping)
@@ -333,3 +335,88 @@ class BachelorStar:
             "dogovor", "contract_date", "code_applicant", "full_name", "program", "payment_status", "total",
             "valid_from", "valid_to", "is_current",
         ).orderBy("dogovor", "valid_from")
+
+
+# ---------------------------------------------------------------- query entry points
+
+
+def fuzzy_canonicalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Programme names of applications mapped to a strictly more frequent near-identical name."""
+    return program_canonical_map(spark, tables_dir)
+
+
+def fuzzy_harmonize_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Programme and specialization mapping pooled over applications, scores and contracts."""
+    return BachelorOds(spark, tables_dir).mapping
+
+
+def fuzzy_snap_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw payment status, its cleansed form, best known status and score."""
+    raw = read_table(spark, tables_dir, "bak_contracts").select(F.col("payment_status").alias("raw")).distinct()
+    cleansed = raw.withColumn("cleansed", C.sanitized_text("raw")).where(F.col("cleansed").isNotNull())
+    return status_snapping(cleansed).select("raw", "cleansed", "best", "score", "snapped")
+
+
+def normalize_application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How raw application ids collapse to normalised ids (NULL raw id included)."""
+    raw = read_table(spark, tables_dir, "bak_applications")
+    counted = raw.groupBy(F.col("id").alias("raw_id")).agg(F.count("*").alias("rows"))
+    return counted.select("raw_id", C.normalize_application_id("raw_id").alias("app_id"), "rows")
+
+
+def dim_bak_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).applicants
+
+
+def dim_bak_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).programs
+
+
+def dim_bak_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = BachelorStar(spark, tables_dir)
+    return dim_criteria_from(star.ods, star.programs)
+
+
+def dropped_bak_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = BachelorStar(spark, tables_dir)
+    return dropped_criteria_from(star.ods, star.programs)
+
+
+def agg_first_ambiguous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ambiguous_program_names(BachelorStar(spark, tables_dir).programs)
+
+
+def fact_bak_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).fact_applications()
+
+
+def fact_bak_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).fact_scores()
+
+
+def fact_bak_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).fact_contracts()
+
+
+def mart_bak_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).mart_applications()
+
+
+def mart_bak_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).mart_contracts()
+
+
+def mart_bak_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).mart_scores()
+
+
+def mart_bak_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).mart_payment_summary()
+
+
+def mart_bak_admission_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).mart_admission_stats()
+
+
+def mart_bak_contract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return BachelorStar(spark, tables_dir).mart_contract_history()

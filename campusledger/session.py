@@ -51,3 +51,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small intermediate results that several branches of a plan read
+    (for example a fuzzy-matching map), so that they are not recomputed per
+    branch. The data goes to the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
