@@ -101,7 +101,7 @@ BACHELOR_COLUMNS = {
         "rank7", "rank8", "rank9", "rank10", "rank11", "rank12", "rank13",
     ],
     "contracts": [
-        "dogovor", "full_name", "code_applicant", "uniq_code", "city", "payment_status",
+        "dogovor", "contract_date", "full_name", "code_applicant", "uniq_code", "city", "payment_status",
         "name_parent", "number_parent", "specialization", "id_application", "program", "priority",
         "admission_plan", "bvi", "ege", "individual_achievements", "total",
     ],
@@ -195,6 +195,31 @@ STAGING_KEYS = {
 }
 
 
+# Landing table fed by each routed entity.
+LANDING_TABLES = {
+    ("bak", "applications"): "bak_applications",
+    ("bak", "scores"): "bak_scores",
+    ("bak", "contracts"): "bak_contracts",
+    ("bak", "criteria"): "bak_criteria",
+    ("mag", "contracts"): "mag_contracts",
+    ("mag", "payment_schedules"): "mag_schedules",
+    ("mag", "payments"): "mag_payments",
+    ("mag", "criteria"): "mag_criteria",
+    ("mag", "admission_plan"): "mag_plan",
+}
+
+
+def staging_columns(folder: str, entity: str) -> list[str]:
+    """Business columns of the staging table of one entity, in table order."""
+    if folder == "bak":
+        return list(BACHELOR_COLUMNS[entity])
+    seen: list[str] = []
+    for col in MASTER_ALIASES[entity].values():
+        if col not in seen:
+            seen.append(col)
+    return seen
+
+
 def header_map(folder: str, entity: str) -> dict[str, str]:
     """Header label -> canonical column for one entity (``_drop`` marks discarded)."""
     if folder == "bak":

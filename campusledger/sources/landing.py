@@ -2,11 +2,17 @@
 
 Landing tables hold every export row as text, exactly as exported, with four
 lineage columns: ``load_date``, ``source_file``, ``file_mtime`` and ``line_no``.
+
+Jobs name their input by a folder of ``<name>.parquet`` tables. A
+:class:`TableSet` stacks further folders of rows on top of such a folder (for
+example rows just fetched from the drop folder), so every job can run on the
+union without copying the landing tables.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +20,23 @@ BACHELOR_TABLES = ("bak_applications", "bak_scores", "bak_contracts", "bak_crite
 MASTER_TABLES = ("mag_contracts", "mag_schedules", "mag_payments", "mag_criteria", "mag_plan")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One landing table stored as ``<tables_dir>/<name>.parquet``."""
+@dataclass(frozen=True)
+class TableSet:
+    """A base folder of tables plus extra row folders per table name."""
+
+    base: str
+    extra: dict[str, tuple[str, ...]] = field(default_factory=dict)
+
+    def paths(self, name: str) -> list[str]:
+        return [os.path.join(self.base, f"{name}.parquet"), *self.extra.get(name, ())]
+
+
+def read_table(spark: SparkSession, tables_dir: str | TableSet, name: str) -> DataFrame:
+    """One landing table stored as ``<tables_dir>/<name>.parquet`` (plus stacked rows)."""
+    if isinstance(tables_dir, TableSet):
+        paths = tables_dir.paths(name)
+        base = spark.read.parquet(paths[0])
+        if len(paths) == 1:
+            return base
+        return spark.read.schema(base.schema).parquet(*paths)
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

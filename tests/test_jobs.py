@@ -88,3 +88,22 @@ def test_job_keys_are_unique(spark, odd_dir, name):
     assert set(key) <= set(df.columns)
     stats = df.agg(F.count("*").alias("n"), F.count_distinct(F.struct(*key)).alias("k")).first()
     assert stats.n == stats.k
+
+
+def test_fetch_stages_first_row_per_key(spark, odd_dir):
+    from campusledger.plans import fetch
+    from campusledger.sources.landing import read_table
+
+    files = read_table(spark, odd_dir, "drop_files")
+    staged = fetch.fetch(files, "mag", newest_only=True)
+    for table, df in staged.items():
+        landing = read_table(spark, odd_dir, table)
+        assert set(df.columns) == set(landing.columns)
+    keys = {"mag_payments": ["payment_id"], "mag_plan": ["program_name"], "mag_schedules": ["schedule_code"]}
+    for table, key in keys.items():
+        df = staged[table]
+        stats = df.agg(F.count("*").alias("n"), F.count_distinct(F.struct(*key)).alias("k")).first()
+        assert stats.n == stats.k
+        assert df.where(F.col(key[0]).isNull()).count() == 0
+    summary = fetch.fetch_bak_stg(spark, odd_dir).collect()
+    assert all(r.rows_staged <= r.rows_read for r in summary)
