@@ -236,3 +236,32 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         _layer_counts("fact_mag_payments", "dds", master.fact_payments(s, d), ["payment_id"], True),
     ]
     return _union(parts)
+
+
+# Reference SQL (DuckDB dialect, landing tables registered as views by name)
+# stating what check_keys returns; the tests compare the Spark job with it.
+REPEATED_RAW_KEYS_SQL = """
+WITH per_row AS (
+    SELECT 'bak_applications' AS table_name, load_date, id AS key_value, n
+    FROM (SELECT * EXCLUDE (line_no, source_file, file_mtime), count(*) AS n FROM bak_applications GROUP BY ALL)
+    UNION ALL
+    SELECT 'bak_scores', load_date, nomer, n
+    FROM (SELECT * EXCLUDE (line_no, source_file, file_mtime), count(*) AS n FROM bak_scores GROUP BY ALL)
+    UNION ALL
+    SELECT 'bak_contracts', load_date, dogovor, n
+    FROM (SELECT * EXCLUDE (line_no, source_file, file_mtime), count(*) AS n FROM bak_contracts GROUP BY ALL)
+    UNION ALL
+    SELECT 'mag_contracts', load_date, contract_code, n
+    FROM (SELECT * EXCLUDE (line_no, source_file, file_mtime), count(*) AS n FROM mag_contracts GROUP BY ALL)
+    UNION ALL
+    SELECT 'mag_schedules', load_date, schedule_code, n
+    FROM (SELECT * EXCLUDE (line_no, source_file, file_mtime), count(*) AS n FROM mag_schedules GROUP BY ALL)
+    UNION ALL
+    SELECT 'mag_payments', load_date, payment_id, n
+    FROM (SELECT * EXCLUDE (line_no, source_file, file_mtime), count(*) AS n FROM mag_payments GROUP BY ALL)
+)
+SELECT table_name, load_date, key_value, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows
+FROM per_row
+GROUP BY table_name, load_date, key_value
+HAVING sum(n) > 1
+"""

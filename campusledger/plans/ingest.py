@@ -46,3 +46,52 @@ def ingest_xlsx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load status per routed file; unreadable files carry their error."""
     return dropfolder.file_status(drop_listing(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating what
+# the routing jobs return; the tests compare the Spark jobs with it.
+_ROUTED = """
+WITH listed AS (
+    SELECT path, modification_time,
+           regexp_extract(path, '/([^/]+)/[^/]+$', 1) AS folder,
+           lower(regexp_replace(regexp_extract(path, '([^/]+)$', 1), '\\.[^.]*$', '')) AS stem
+    FROM drop_files
+    WHERE suffix(path, '.csv') OR suffix(path, '.xlsx') OR suffix(path, '.xls')
+), routed AS (
+    SELECT folder, path, modification_time, CASE
+        WHEN folder = 'bak' AND starts_with(stem, 'заявлени') THEN 'applications'
+        WHEN folder = 'bak' AND starts_with(stem, 'application') THEN 'applications'
+        WHEN folder = 'bak' AND starts_with(stem, 'балл') THEN 'scores'
+        WHEN folder = 'bak' AND starts_with(stem, 'ball') THEN 'scores'
+        WHEN folder = 'bak' AND starts_with(stem, 'договор') THEN 'contracts'
+        WHEN folder = 'bak' AND starts_with(stem, 'dogovor') THEN 'contracts'
+        WHEN folder = 'bak' AND starts_with(stem, 'критери') THEN 'criteria'
+        WHEN folder = 'bak' AND starts_with(stem, 'kriterii') THEN 'criteria'
+        WHEN folder = 'mag' AND starts_with(stem, 'договор') THEN 'contracts'
+        WHEN folder = 'mag' AND starts_with(stem, 'dogovor') THEN 'contracts'
+        WHEN folder = 'mag' AND starts_with(stem, 'граф') THEN 'payment_schedules'
+        WHEN folder = 'mag' AND starts_with(stem, 'grafic') THEN 'payment_schedules'
+        WHEN folder = 'mag' AND starts_with(stem, 'квитанц') THEN 'payments'
+        WHEN folder = 'mag' AND starts_with(stem, 'kvitanc') THEN 'payments'
+        WHEN folder = 'mag' AND starts_with(stem, 'крит') THEN 'criteria'
+        WHEN folder = 'mag' AND starts_with(stem, 'crit') THEN 'criteria'
+        WHEN folder = 'mag' AND starts_with(stem, 'план') THEN 'admission_plan'
+        WHEN folder = 'mag' AND starts_with(stem, 'plan') THEN 'admission_plan'
+    END AS entity
+    FROM listed
+)
+"""
+
+ROUTED_FILES_SQL = _ROUTED + """
+SELECT folder, entity, path, modification_time,
+       CAST(row_number() OVER (PARTITION BY folder, entity ORDER BY modification_time, path) AS INTEGER) AS file_order
+FROM routed
+WHERE entity IS NOT NULL
+"""
+
+NEWEST_FILES_SQL = _ROUTED + """
+SELECT entity, arg_max(path, (modification_time, path)) AS path, max(modification_time) AS modification_time
+FROM routed
+WHERE entity IS NOT NULL AND folder = 'mag'
+GROUP BY entity
+"""
