@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusledger.operators.joins import join_checked
+from campusledger.session import materialize
 
 
 @F.pandas_udf(T.DoubleType())
@@ -125,6 +126,8 @@ def canonicalize(counts: DataFrame, value_col: str = "value", count_col: str = "
     the best one is strictly more frequent. The best match is chosen *before*
     frequencies are compared, and canonical names are not re-mapped.
     """
+    # the counts are read twice (candidates and frequencies): compute them once
+    counts = materialize(counts)
     pairs = candidate_pairs(counts.select(value_col), value_col, cutoff)
     scored = pairs.withColumn("score", similarity(F.col("candidate"), F.col("value"))).where(F.col("score") >= cutoff)
     best = scored.groupBy("value").agg(F.max_by("candidate", F.struct("score", "candidate")).alias("best"))

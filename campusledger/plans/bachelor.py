@@ -148,11 +148,26 @@ def program_canonical_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def harmonization_map(apps: DataFrame, scores: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Canonical programme and specialization names pooled over the three ODS tables."""
+    """Canonical programme and specialization names pooled over the three ODS tables.
+
+    Both fields are counted in one pass over the three tables; the counts (one
+    row per distinct name) are materialised once and each field is
+    canonicalised on its own slice of them.
+    """
+    fields = ("program", "specialization")
+    pooled = None
+    for t in (apps, scores, contracts):
+        part = t.select(*fields)
+        pooled = part if pooled is None else pooled.unionByName(part)
+    cells = pooled.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("c")
+    ).select("c.*")
+    counts = materialize(
+        cells.where(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count("*").alias("rows"))
+    )
     maps = []
-    for field in ("program", "specialization"):
-        pooled = apps.select(field).unionByName(scores.select(field)).unionByName(contracts.select(field))
-        m = fuzzy.canonicalize(fuzzy.value_counts(pooled, field), "value", "rows", NAME_CUTOFF)
+    for field in fields:
+        m = fuzzy.canonicalize(counts.where(F.col("field") == field).select("value", "rows"), "value", "rows", NAME_CUTOFF)
         maps.append(m.select(F.lit(field).alias("field"), "value", "rows", "canonical"))
     return maps[0].unionByName(maps[1])
 

@@ -33,17 +33,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is set by the deployment and points at shared storage.
     Only when it is unset (a local test session) is a private temporary folder
-    created and registered.
+    created, once per application, and registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    app = spark.sparkContext.applicationId
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(app)
     if not root:
         root = tempfile.mkdtemp(prefix="campusledger-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[app] = root
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -6,15 +6,14 @@ import os
 
 import pytest
 
-from campusledger.session import build_session
+from campusledger.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="campusledger-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    checkpoint_root(session)
     yield session
     session.stop()
 
