@@ -47,6 +47,8 @@ IMPUTE_START = "2025-06-20"
 IMPUTE_DAYS = 45
 
 RANKS = [f"rank{i}" for i in range(1, 14)]
+# Ranked choices spread into columns by the enriched contracts mart.
+MAX_PRIORITIES = 20
 
 
 def _t(c: str, cap: int | None = None):
@@ -352,6 +354,58 @@ class BachelorStar:
         ).orderBy("dogovor", "valid_from")
 
 
+    def mart_enriched_students(self) -> DataFrame:
+        """Each current contract with the applicant's ranked choices as wide columns.
+
+        Choices are the applicant's current applications with priority 1..20,
+        each with its programme city, specialization and programme, the exam
+        sum (rank2 of the score row at the same applicant, programme and
+        priority) and the payment status of the contract at that position. They
+        are grouped by the applicant's numeric unique code; every cell is an
+        independent maximum, so two rows at one priority may mix their cells.
+        The contract row is repeated for each current application matching it
+        at (applicant, programme, priority).
+        """
+        key = ["applicant_id", "program_id", "priority"]
+        # the applicant's unique code comes from the applicant dimension
+        apps = self.fact_applications().where("is_current").drop("uniq_code")
+        cons = self.fact_contracts().where("is_current").drop("uniq_code")
+        scores = self.fact_scores().where("is_current").select(*key, F.col("rank2").alias("sum_points"))
+        a = self.applicants.select("applicant_id", "uniq_code")
+        p = self.programs.select("program_id", "city", "specialization", "program")
+        details = (
+            apps.where(F.col("priority") <= MAX_PRIORITIES)
+            .join(a.where(F.col("uniq_code").isNotNull()), "applicant_id")
+            .join(p, "program_id")
+            .join(cons.select(*key, "payment_status"), key, "left")
+            .join(scores, key, "left")
+            .select(C.numeric_code("uniq_code").alias("u_code"), F.col("priority").alias("prio"),
+                    "city", "specialization", "program", "sum_points", "payment_status")
+        )
+        measures = [("city", "city"), ("spec", "specialization"), ("prog", "program"),
+                    ("score", "sum_points"), ("pay_status", "payment_status")]
+        cells = [
+            F.max(F.when(F.col("prio") == i, F.col(src))).alias(f"{name}_p{i}")
+            for i in range(1, MAX_PRIORITIES + 1)
+            for name, src in measures
+        ]
+        pivot = details.where(F.col("u_code").isNotNull()).groupBy("u_code").agg(*cells)
+        base_a = self.applicants.select("applicant_id", "full_name", "code_applicant", "uniq_code")
+        base = (
+            cons.join(base_a, "applicant_id")
+            .join(p, "program_id")
+            .join(apps.select(*key, F.col("app_id").alias("_app_id")), key, "left")
+        )
+        enriched = base.join(pivot, C.numeric_code(F.col("uniq_code")) == pivot["u_code"], "left")
+        return enriched.select(
+            "dogovor", "contract_date", "full_name", "code_applicant", "uniq_code", "city", "program",
+            "specialization", "priority", C.display_application_id("_app_id").alias("id_application"),
+            "admission_plan", "payment_status", "name_parent", "number_parent", "bvi", "ege",
+            "individual_achievements", "total",
+            *[f"{name}_p{i}" for i in range(1, MAX_PRIORITIES + 1) for name, _ in measures],
+        )
+
+
 # ---------------------------------------------------------------- query entry points
 
 
@@ -435,3 +489,8 @@ def mart_bak_admission_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_bak_contract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BachelorStar(spark, tables_dir).mart_contract_history()
+
+
+def mart_bak_enriched_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current contracts with the applicant's 20 ranked choices as columns."""
+    return BachelorStar(spark, tables_dir).mart_enriched_students()

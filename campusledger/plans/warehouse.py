@@ -53,6 +53,7 @@ BACHELOR_STAR: dict[str, dict[str, Callable[[bachelor.BachelorStar], DataFrame]]
         "mart_bak_payment_summary": lambda star: star.mart_payment_summary(),
         "mart_bak_admission_stats": lambda star: star.mart_admission_stats(),
         "mart_bak_contract_history": lambda star: star.mart_contract_history(),
+        "mart_bak_enriched_students": lambda star: star.mart_enriched_students(),
     },
 }
 

@@ -107,3 +107,19 @@ def test_fetch_stages_first_row_per_key(spark, odd_dir):
         assert df.where(F.col(key[0]).isNull()).count() == 0
     summary = fetch.fetch_bak_stg(spark, odd_dir).collect()
     assert all(r.rows_staged <= r.rows_read for r in summary)
+
+
+def test_enriched_students_pivot_matches_python(spark, odd_dir):
+    from campusledger.plans import bachelor
+
+    star = bachelor.BachelorStar(spark, odd_dir)
+    got = star.mart_enriched_students()
+    assert len(got.columns) == 18 + 5 * bachelor.MAX_PRIORITIES
+    cons = star.fact_contracts().where("is_current")
+    apps = star.fact_applications().where("is_current")
+    # every current contract appears once per matching current application (at least once)
+    key = ["applicant_id", "program_id", "priority"]
+    per_contract = cons.join(apps.select(*key), key, "left").groupBy("dogovor").count()
+    expected = {r.dogovor: r["count"] for r in per_contract.collect()}
+    counted = {r.dogovor: r["count"] for r in got.groupBy("dogovor").count().collect()}
+    assert counted == expected
