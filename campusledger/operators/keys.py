@@ -49,3 +49,37 @@ def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str, partitions:
     return ranged.join(F.broadcast(offsets), "_part").select(
         *df.columns, (F.col("_off") + F.col("_pos")).cast("bigint").alias(id_col)
     )
+
+
+def numbered_within(df: DataFrame, group: Sequence[str], order: Sequence[str], id_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = 1, 2, ... within each ``group`` following ``order`` (a total order per group).
+
+    The same range-partitioning scheme as :func:`sequential_ids`, with the
+    group columns leading the sort: a group that holds a large share of the
+    rows is spread over many partitions instead of being numbered by one task.
+    The offset table has one row per (partition, group) that meets, at most
+    partitions + groups rows.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    group, order = list(group), list(order)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    ranged = ranged.withColumn("_part", F.shiftright("_mid", _SHIFT)).withColumn(
+        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _SHIFT)
+    )
+    counts = ranged.groupBy("_part", *group).agg(F.min("_pos").alias("_first"), F.count("*").alias("_cnt"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_part", *group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
+    )
+    # group values are never NULL here (callers number routed rows), so an equi-join on them is exact
+    joined = ranged.join(offsets, ["_part", *group])
+    return joined.select(
+        *df.columns, (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(id_col)
+    )

@@ -450,3 +450,34 @@ def mart_applicant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.nullif(F.col("_programs"), F.lit("")).alias("programs"),
         (paid * F.greatest(F.coalesce("_versions", F.lit(0)), F.lit(1))).cast("decimal(38,4)").alias("total_paid"),
     )
+
+
+# Reference SQL (DuckDB dialect, mag_plan registered as a view) stating what
+# ods_mag_admission_plan returns; the tests compare the Spark job with it.
+ODS_ADMISSION_PLAN_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY program_name ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM mag_plan WHERE program_name IS NOT NULL
+    ) WHERE k = 1
+), typed AS (
+    SELECT
+        CASE WHEN program_name IN ('', 'None') THEN NULL
+             ELSE regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')
+        END AS program_name,
+        TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(budget_seats, ' ', ''), ',', '.'),
+            '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER)
+            AS budget_seats,
+        TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(contract_seats, ' ', ''), ',', '.'),
+            '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER)
+            AS contract_seats,
+        load_date, file_mtime, source_file, line_no
+    FROM staged
+)
+SELECT program_name, budget_seats, contract_seats FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY program_name ORDER BY load_date DESC, file_mtime DESC, source_file DESC, line_no DESC) AS k
+    FROM typed WHERE program_name IS NOT NULL
+) WHERE k = 1
+"""

@@ -358,3 +358,27 @@ def _template_by_day(tpl: DataFrame, calendar: DataFrame) -> DataFrame:
         .join(F.broadcast(days), "_all")
         .select(F.explode("_days").alias("report_date"), *tpl.columns)
     )
+
+
+# Reference SQL (DuckDB dialect, report_history registered as a view) stating
+# what previous_report_counts returns for the default report date.
+PREVIOUS_REPORT_COUNTS_SQL = """
+WITH earlier AS (
+    SELECT * FROM report_history WHERE report_date < DATE '2025-08-19'
+), latest AS (
+    SELECT * FROM earlier WHERE report_date = (SELECT max(report_date) FROM earlier)
+), parsed AS (
+    SELECT name, report_date, row_num,
+           regexp_replace(signed, '[\\s\\x{00A0}\\x{2007}\\x{202F}]', '', 'g') AS digits,
+           TRY_CAST(trim(row_num) AS INTEGER) AS row_no
+    FROM latest
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY row_no DESC NULLS LAST, row_num DESC NULLS LAST) AS pick
+    FROM parsed
+)
+SELECT name, report_date,
+       CAST(coalesce(CASE WHEN regexp_full_match(digits, '[+-]?[0-9]+') THEN TRY_CAST(digits AS BIGINT) END, 0) AS BIGINT)
+           AS signed_prev
+FROM ranked
+WHERE pick = 1
+"""

@@ -117,3 +117,15 @@ def test_sequential_ids_follow_order(spark):
     got = {r.code: r.sid for r in keys.sequential_ids(df, ["first_seen", "code"], "sid", partitions=5).collect()}
     expected = {code: i for i, (code, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), 1)}
     assert got == expected
+
+
+def test_numbered_within_groups_with_a_hot_group(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b"]), rnd.randrange(50), f"p{i:04d}") for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t int, p string")
+    got = {(r.g, r.p): r.n for r in keys.numbered_within(df, ["g"], ["t", "p"], "n", partitions=7).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        expected.update({(g, r[2]): i for i, r in enumerate(ordered, 1)})
+    assert got == expected
