@@ -185,9 +185,11 @@ class BachelorOds:
     """The four ODS tables plus the harmonised versions used by the star schema."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.apps = ods_applications(spark, tables_dir, with_lineage=True)
-        self.scores = ods_scores(spark, tables_dir, with_lineage=True)
-        self.contracts = ods_contracts(spark, tables_dir, with_lineage=True)
+        # every star table reads these several times (name map, dimensions,
+        # facts): each ODS table is computed once and checkpointed
+        self.apps = materialize(ods_applications(spark, tables_dir, with_lineage=True))
+        self.scores = materialize(ods_scores(spark, tables_dir, with_lineage=True))
+        self.contracts = materialize(ods_contracts(spark, tables_dir, with_lineage=True))
         self.criteria = ods_criteria(spark, tables_dir)
         # one row per distinct name: computed once, read by every harmonised table
         self.mapping = materialize(harmonization_map(self.apps, self.scores, self.contracts))
