@@ -481,3 +481,30 @@ SELECT program_name, budget_seats, contract_seats FROM (
     FROM typed WHERE program_name IS NOT NULL
 ) WHERE k = 1
 """
+
+
+# Reference SQL (DuckDB dialect, mag_schedules registered as a view) stating
+# what ods_mag_schedules returns; the tests compare the Spark job with it.
+ODS_SCHEDULES_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY schedule_code ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM mag_schedules
+        WHERE schedule_code IS NOT NULL
+    )
+    WHERE k = 1
+)
+SELECT
+    schedule_code,
+    CASE WHEN owner IN ('', 'None') THEN NULL ELSE regexp_replace(owner, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS owner,
+    TRY_CAST(replace(regexp_replace(replace(semester_cost, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS semester_cost,
+    CASE WHEN applicant_name IN ('', 'None') THEN NULL ELSE regexp_replace(applicant_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS applicant_name,
+    CASE WHEN applicant_code IN ('', 'None') THEN NULL ELSE regexp_replace(applicant_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS applicant_code,
+    CASE WHEN discount_text IN ('', 'None') THEN NULL ELSE regexp_replace(discount_text, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS discount_text,
+    TRY_CAST(replace(regexp_replace(replace(discount_value, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS discount_value,
+    CASE WHEN payment_status IN ('', 'None') THEN NULL ELSE regexp_replace(payment_status, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS payment_status,
+    CASE WHEN reg_number IN ('', 'None') THEN NULL ELSE regexp_replace(reg_number, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS reg_number,
+    TRY_CAST(replace(regexp_replace(replace(discount_percent, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS discount_percent
+FROM staged
+"""
