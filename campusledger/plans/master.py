@@ -508,3 +508,25 @@ SELECT
     TRY_CAST(replace(regexp_replace(replace(discount_percent, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS discount_percent
 FROM staged
 """
+
+# Reference SQL (DuckDB dialect, mag_criteria registered as a view) stating
+# what ods_mag_criteria returns; the tests compare the Spark job with it.
+ODS_CRITERIA_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY program_name, criteria_id ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM mag_criteria
+        WHERE program_name IS NOT NULL AND criteria_id IS NOT NULL
+    )
+    WHERE k = 1
+)
+SELECT DISTINCT
+    CASE WHEN program_name IN ('', 'None') THEN NULL
+         ELSE regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')
+    END AS program_name,
+    TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(criteria_id, ' ', ''), ',', '.'),
+        '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER)
+        AS criteria_id
+FROM staged
+"""
