@@ -17,6 +17,7 @@ record.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ def fetch(files: DataFrame, folder: str, newest_only: bool) -> dict[str, DataFra
         newest = dropfolder.latest_files(files, folder).select("path")
         routed = routed.join(newest, "path", "left_semi")
     routed = routed.select("path", "modification_time", "length", "content")
-    cells = dropfolder.csv_cells(routed).unionByName(dropfolder.xlsx_cells(routed))
+    # every file is parsed once; the cells feed one pivot per entity
+    parsed = dropfolder.parse_files(routed.where(F.col("path").endswith(".csv") | F.col("path").endswith(".xlsx")))
+    cells = parsed.where(F.col("kind") == "cell").select(*dropfolder.CELL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     out = {}
     for (f, entity), table in LANDING_TABLES.items():
         if f != folder:

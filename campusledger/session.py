@@ -86,8 +86,13 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # the archive is built by the driver process, which serves it to the executors
+        target = tempfile.mkdtemp(prefix="campusledger-pyfiles-")
+    else:
+        target = scratch_path(spark, "pyfiles").removeprefix("file:")
+        os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(
         os.path.join(target, "campusledger"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
     )
