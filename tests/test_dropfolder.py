@@ -149,3 +149,14 @@ def test_cells_headers_and_isolated_errors(spark):
         "kvitancii_bad.csv": (False, 0, False),
         "plan_bad.xlsx": (False, 0, False),
     }
+
+
+def test_known_layout_csv_reader(spark, tmp_path):
+    # a made-up export of a known layout
+    (tmp_path / "kvitancii_rows.csv").write_text(
+        "Номер,Сумма,Лишняя колонка,Дата платежа\n0042,\"24 500,55\",x,10.07.2025\n7,,y,\n", encoding="utf-8"
+    )
+    df = dropfolder.read_known_csv(spark, str(tmp_path / "kvitancii_rows.csv"), "mag", "payments")
+    assert df.columns == ["payment_id", "payment_amount", "payment_date", "source_path"]
+    rows = sorted((r.payment_id, r.payment_amount, r.payment_date) for r in df.collect())
+    assert rows == [("0042", "24 500,55", "10.07.2025"), ("7", None, None)]
