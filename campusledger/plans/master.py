@@ -530,3 +530,44 @@ SELECT DISTINCT
         AS criteria_id
 FROM staged
 """
+
+
+# Reference SQL (DuckDB dialect, mag_payments registered as a view) stating
+# what ods_mag_payments returns; the tests compare the Spark job with it.
+ODS_PAYMENTS_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY payment_id ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM mag_payments
+        WHERE payment_id IS NOT NULL
+    )
+    WHERE k = 1
+), typed AS (
+    SELECT
+        TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(payment_id, ' ', ''), ',', '.'), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER) AS payment_id,
+        CASE WHEN lower(regexp_replace(deletion_mark, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('да', 'yes', '1', 'true') THEN TRUE WHEN lower(regexp_replace(deletion_mark, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('нет', 'no', '0', 'false') THEN FALSE END AS deletion_mark,
+        coalesce(CAST(try_strptime(regexp_replace(payment_date_upload, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y') AS DATE), CAST(try_strptime(regexp_replace(payment_date_upload, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y %H:%M:%S') AS DATE)) AS payment_date_upload,
+        TRY_CAST(replace(regexp_replace(replace(payment_amount, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS payment_amount,
+        CASE WHEN contract_code_ref IN ('', 'None') THEN NULL ELSE regexp_replace(contract_code_ref, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS contract_code,
+        CASE WHEN payment_name IN ('', 'None') THEN NULL ELSE regexp_replace(payment_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS payment_name,
+        CASE WHEN specialization_payment IN ('', 'None') THEN NULL ELSE regexp_replace(specialization_payment, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS specialization,
+        CASE WHEN applicant_code IN ('', 'None') THEN NULL ELSE regexp_replace(applicant_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS applicant_code,
+        CASE WHEN lower(regexp_replace(has_security_payment, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('да', 'yes', '1', 'true') THEN TRUE WHEN lower(regexp_replace(has_security_payment, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('нет', 'no', '0', 'false') THEN FALSE END AS has_security_payment,
+        CASE WHEN applicant_name IN ('', 'None') THEN NULL ELSE regexp_replace(applicant_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS applicant_name,
+        coalesce(CAST(try_strptime(regexp_replace(payment_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y') AS DATE), CAST(try_strptime(regexp_replace(payment_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y %H:%M:%S') AS DATE)) AS payment_date,
+        CASE WHEN payment_comments IN ('', 'None') THEN NULL ELSE regexp_replace(payment_comments, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS comments,
+        CASE WHEN payment_type IN ('', 'None') THEN NULL ELSE regexp_replace(payment_type, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS payment_type,
+        CASE WHEN payment_responsible IN ('', 'None') THEN NULL ELSE regexp_replace(payment_responsible, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS responsible,
+        load_date, file_mtime, source_file, line_no
+    FROM staged
+)
+SELECT payment_id, deletion_mark, payment_date_upload, payment_amount, contract_code, payment_name, specialization, applicant_code, has_security_payment, applicant_name, payment_date, comments, payment_type, responsible
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY payment_id ORDER BY load_date DESC, file_mtime DESC, source_file DESC, line_no DESC) AS k
+    FROM typed
+    WHERE payment_id IS NOT NULL
+)
+WHERE k = 1
+"""
