@@ -571,3 +571,63 @@ FROM (
 )
 WHERE k = 1
 """
+
+
+# Reference SQL (DuckDB dialect, mag_contracts registered as a view) stating
+# what ods_mag_contracts returns; the tests compare the Spark job with it.
+ODS_CONTRACTS_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY contract_code ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM mag_contracts
+        WHERE contract_code IS NOT NULL
+    )
+    WHERE k = 1
+), typed AS (
+    SELECT
+        CASE WHEN contract_code IN ('', 'None') THEN NULL ELSE regexp_replace(contract_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS code,
+        CASE WHEN contract_code IN ('', 'None') THEN NULL ELSE regexp_replace(contract_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS contract_code,
+        CASE WHEN lower(regexp_replace(has_files, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('да', 'yes', '1', 'true') THEN TRUE WHEN lower(regexp_replace(has_files, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('нет', 'no', '0', 'false') THEN FALSE END AS has_files,
+        TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(is_active, ' ', ''), ',', '.'), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER) AS is_active,
+        CASE WHEN contract_index IN ('', 'None') THEN NULL ELSE regexp_replace(contract_index, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS contract_index,
+        CASE WHEN lower(regexp_replace(has_errors, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('да', 'yes', '1', 'true') THEN TRUE WHEN lower(regexp_replace(has_errors, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('нет', 'no', '0', 'false') THEN FALSE END AS has_errors,
+        CASE WHEN applicant_code IN ('', 'None') THEN NULL ELSE regexp_replace(applicant_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS applicant_code,
+        CASE WHEN payment_status IN ('', 'None') THEN NULL ELSE regexp_replace(payment_status, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS payment_status,
+        CASE WHEN applicant_name IN ('', 'None') THEN NULL ELSE regexp_replace(applicant_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS applicant_name,
+        coalesce(CAST(try_strptime(regexp_replace(contract_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y') AS DATE), CAST(try_strptime(regexp_replace(contract_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y %H:%M:%S') AS DATE)) AS contract_date,
+        CASE WHEN source IN ('', 'None') THEN NULL ELSE regexp_replace(source, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS source,
+        CASE WHEN city IN ('', 'None') THEN NULL ELSE regexp_replace(city, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS city,
+        CASE WHEN specialization IN ('', 'None') THEN NULL ELSE regexp_replace(specialization, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS specialization,
+        CASE WHEN faculty IN ('', 'None') THEN NULL ELSE regexp_replace(faculty, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS faculty,
+        CASE WHEN program_name IN ('', 'None') THEN NULL ELSE regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS program_name,
+        nullif(regexp_extract(application_text, 'Заявление[\\s\\p{Z}\\x{85}]+([0-9]+-[0-9]+)', 1), '') AS application_id,
+        CASE WHEN application_text IN ('', 'None') THEN NULL ELSE regexp_replace(application_text, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS application_text,
+        CASE WHEN submission_type IN ('', 'None') THEN NULL ELSE regexp_replace(submission_type, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS submission_type,
+        CASE WHEN payment_method IN ('', 'None') THEN NULL ELSE regexp_replace(payment_method, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS payment_method,
+        TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(party_count, ' ', ''), ',', '.'), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER) AS party_count,
+        CASE WHEN customer_type IN ('', 'None') THEN NULL ELSE regexp_replace(customer_type, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS customer_type,
+        CASE WHEN ip_status IN ('', 'None') THEN NULL ELSE regexp_replace(ip_status, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS ip_status,
+        coalesce(CAST(try_strptime(regexp_replace(start_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y') AS DATE), CAST(try_strptime(regexp_replace(start_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y %H:%M:%S') AS DATE)) AS start_date,
+        coalesce(CAST(try_strptime(regexp_replace(end_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y') AS DATE), CAST(try_strptime(regexp_replace(end_date, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '%d.%m.%Y %H:%M:%S') AS DATE)) AS end_date,
+        CASE WHEN comments IN ('', 'None') THEN NULL ELSE regexp_replace(comments, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS comments,
+        CASE WHEN responsible IN ('', 'None') THEN NULL ELSE regexp_replace(responsible, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS responsible,
+        TRY_CAST(replace(regexp_replace(replace(discount_percent, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS discount_percent,
+        CASE WHEN link IN ('', 'None') THEN NULL ELSE regexp_replace(link, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS link,
+        TRY_CAST(replace(regexp_replace(replace(semester_cost, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS semester_cost,
+        TRY_CAST(replace(regexp_replace(replace(total_sum, ' ', ''), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), ',', '.') AS DECIMAL(18, 4)) AS total_sum,
+        CASE WHEN customer_name IN ('', 'None') THEN NULL ELSE regexp_replace(customer_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS customer_name,
+        CASE WHEN customer_email IN ('', 'None') THEN NULL ELSE regexp_replace(customer_email, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS customer_email,
+        CASE WHEN email IN ('', 'None') THEN NULL ELSE regexp_replace(email, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS email,
+        load_date, file_mtime, source_file, line_no
+    FROM staged
+)
+SELECT code, contract_code, has_files, is_active, contract_index, has_errors, applicant_code, payment_status, applicant_name, contract_date, source, city, specialization, faculty, program_name, application_id, application_text, submission_type, payment_method, party_count, customer_type, ip_status, start_date, end_date, comments, responsible, discount_percent, link, semester_cost, total_sum, customer_name, customer_email, email
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY code ORDER BY load_date DESC, file_mtime DESC, source_file DESC, line_no DESC) AS k
+    FROM typed
+    WHERE code IS NOT NULL
+)
+WHERE k = 1
+"""
