@@ -631,3 +631,30 @@ FROM (
 )
 WHERE k = 1
 """
+
+# Reference SQL (DuckDB dialect) stating what dim_mag_criteria returns: the typed
+# pairs above with normalised programme names, total lines dropped, numbered in
+# (program_name, criteria_id) order.
+DIM_CRITERIA_SQL = """
+WITH ods AS (
+""" + ODS_CRITERIA_SQL + """
+), normalised AS (
+    SELECT regexp_replace(
+               regexp_replace(
+                   regexp_replace(
+                       regexp_replace(program_name, '[\\s\\p{Z}\\x{85}]*/[\\s\\p{Z}\\x{85}]*[A-Za-z].*', ''),
+                       '(?i)[\\s\\p{Z}\\x{85}]*\\(онлайн\\)', '', 'g'),
+                   '(?i)[\\s\\p{Z}\\x{85}]*\\(online\\)', '', 'g'),
+               '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS program_name,
+           criteria_id
+    FROM ods
+), pairs AS (
+    SELECT DISTINCT program_name, criteria_id
+    FROM normalised
+    WHERE program_name IS NOT NULL
+      AND NOT regexp_matches(program_name, '(?i)^(всего|итого)([^\\pL\\pN_]|$)')
+)
+SELECT CAST(row_number() OVER (ORDER BY program_name, criteria_id NULLS FIRST) AS BIGINT) AS dim_criteria_id,
+       program_name, criteria_id
+FROM pairs
+"""
