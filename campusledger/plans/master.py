@@ -658,3 +658,33 @@ SELECT CAST(row_number() OVER (ORDER BY program_name, criteria_id NULLS FIRST) A
        program_name, criteria_id
 FROM pairs
 """
+
+# Reference SQL (DuckDB dialect) stating what dim_mag_admission_plans returns: the
+# typed plan with normalised names, total lines dropped, the seats of the last raw
+# name (binary order) per normalised name, numbered in name order.
+DIM_ADMISSION_PLANS_SQL = """
+WITH ods AS (
+""" + ODS_ADMISSION_PLAN_SQL + """
+), normalised AS (
+    SELECT program_name AS raw_name,
+           regexp_replace(
+               regexp_replace(
+                   regexp_replace(
+                       regexp_replace(program_name, '[\\s\\p{Z}\\x{85}]*/[\\s\\p{Z}\\x{85}]*[A-Za-z].*', ''),
+                       '(?i)[\\s\\p{Z}\\x{85}]*\\(онлайн\\)', '', 'g'),
+                   '(?i)[\\s\\p{Z}\\x{85}]*\\(online\\)', '', 'g'),
+               '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS program_name,
+           budget_seats, contract_seats
+    FROM ods
+), picked AS (
+    SELECT program_name, budget_seats, contract_seats FROM (
+        SELECT *, row_number() OVER (PARTITION BY program_name ORDER BY raw_name DESC) AS k
+        FROM normalised
+        WHERE program_name IS NOT NULL
+          AND NOT regexp_matches(program_name, '(?i)^(всего|итого)([^\\pL\\pN_]|$)')
+    )
+    WHERE k = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY program_name) AS BIGINT) AS plan_id, program_name, budget_seats, contract_seats
+FROM picked
+"""
