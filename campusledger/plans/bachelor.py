@@ -496,3 +496,37 @@ def mart_bak_contract_history(spark: SparkSession, tables_dir: str) -> DataFrame
 def mart_bak_enriched_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current contracts with the applicant's 20 ranked choices as columns."""
     return BachelorStar(spark, tables_dir).mart_enriched_students()
+
+
+# Reference SQL (DuckDB dialect, bak_criteria registered as a view) stating what
+# ods_bak_criteria returns; the tests compare the Spark job with it.
+ODS_CRITERIA_SQL = """
+WITH nonempty AS (
+    SELECT * FROM bak_criteria
+    WHERE scep IS NOT NULL OR direction IS NOT NULL OR program_name IS NOT NULL OR criteria_value IS NOT NULL
+), staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY scep ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM nonempty
+        WHERE scep IS NOT NULL
+    )
+    WHERE k = 1
+), typed AS (
+    SELECT
+        CASE WHEN regexp_replace(scep, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(scep, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS scep,
+        CASE WHEN regexp_replace(direction, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(direction, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS direction,
+        CASE WHEN regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS program_name,
+        CASE WHEN regexp_replace(criteria_value, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(criteria_value, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS criteria_value,
+        load_date, file_mtime, source_file, line_no
+    FROM staged
+)
+SELECT scep, direction, program_name, criteria_value
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY scep ORDER BY load_date, file_mtime, source_file, line_no) AS k
+    FROM typed
+    WHERE scep IS NOT NULL
+)
+WHERE k = 1
+"""
