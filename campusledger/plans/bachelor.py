@@ -530,3 +530,52 @@ FROM (
 )
 WHERE k = 1
 """
+
+
+# Reference SQL (DuckDB dialect, bak_scores registered as a view) stating what
+# ods_bak_scores returns; the tests compare the Spark job with it.
+ODS_SCORES_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY nomer ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM bak_scores
+        WHERE nomer IS NOT NULL
+    )
+    WHERE k = 1
+), typed AS (
+    SELECT
+        CASE WHEN regexp_replace(nomer, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(nomer, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS nomer,
+        CASE WHEN regexp_replace(full_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(full_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS full_name,
+        CASE WHEN regexp_replace(code_applicant, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(code_applicant, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS code_applicant,
+        CASE WHEN regexp_replace(city, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(city, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 100) END AS city,
+        CASE WHEN regexp_replace(specialization, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(specialization, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS specialization,
+        CASE WHEN regexp_replace(program, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(program, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS program,
+        CASE WHEN TRY_CAST(regexp_replace(priority, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10)) = floor(TRY_CAST(regexp_replace(priority, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) THEN TRY_CAST(TRY_CAST(regexp_replace(priority, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10)) AS INTEGER) END AS priority,
+        CASE WHEN TRY_CAST(regexp_replace(score_without_vi, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10)) = floor(TRY_CAST(regexp_replace(score_without_vi, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) THEN TRY_CAST(TRY_CAST(regexp_replace(score_without_vi, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10)) AS INTEGER) END AS score_without_vi,
+        CASE WHEN lower(regexp_replace(all_vi_passed, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('да', 'yes', '1') THEN TRUE WHEN lower(regexp_replace(all_vi_passed, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) IN ('нет', 'no', '0') THEN FALSE END AS all_vi_passed,
+        TRY_CAST(replace(regexp_replace(rank1, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank1,
+        TRY_CAST(replace(regexp_replace(rank2, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank2,
+        TRY_CAST(replace(regexp_replace(rank3, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank3,
+        TRY_CAST(replace(regexp_replace(rank4, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank4,
+        TRY_CAST(replace(regexp_replace(rank5, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank5,
+        TRY_CAST(replace(regexp_replace(rank6, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank6,
+        TRY_CAST(replace(regexp_replace(rank7, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank7,
+        TRY_CAST(replace(regexp_replace(rank8, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank8,
+        TRY_CAST(replace(regexp_replace(rank9, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank9,
+        TRY_CAST(replace(regexp_replace(rank10, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank10,
+        TRY_CAST(replace(regexp_replace(rank11, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank11,
+        TRY_CAST(replace(regexp_replace(rank12, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank12,
+        TRY_CAST(replace(regexp_replace(rank13, '[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+', '', 'g'), ',', '.') AS DECIMAL(10, 4)) AS rank13,
+        load_date, file_mtime, source_file, line_no
+    FROM staged
+)
+SELECT nomer, full_name, code_applicant, city, specialization, program, priority, score_without_vi, all_vi_passed, rank1, rank2, rank3, rank4, rank5, rank6, rank7, rank8, rank9, rank10, rank11, rank12, rank13
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY nomer ORDER BY load_date, file_mtime, source_file, line_no) AS k
+    FROM typed
+    WHERE nomer IS NOT NULL
+)
+WHERE k = 1
+"""
