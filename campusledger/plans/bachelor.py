@@ -579,3 +579,53 @@ FROM (
 )
 WHERE k = 1
 """
+
+
+# Reference SQL (DuckDB dialect, bak_applications registered as a view) stating
+# what ods_bak_applications returns; the tests compare the Spark job with it.
+ODS_APPLICATIONS_SQL = """
+WITH staged AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id ORDER BY load_date, file_mtime, source_file, line_no) AS k
+        FROM bak_applications
+        WHERE id IS NOT NULL
+    )
+    WHERE k = 1
+), ids AS (
+    SELECT *,
+           regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS s,
+           regexp_replace(substring(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), 4), '^0+([0-9])', '\\1') AS digits,
+           TRY_CAST(trunc(TRY_CAST(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS BIGINT) AS numeric_id
+    FROM staged
+), typed AS (
+    SELECT
+        CASE WHEN s IS NULL OR s IN ('', 'nan', 'None') THEN NULL
+             WHEN starts_with(s, '00-') AND regexp_full_match(substring(s, 4), '[0-9]+')
+                 THEN '00-' || CASE WHEN length(digits) < 9 THEN lpad(digits, 9, '0') ELSE digits END
+             WHEN starts_with(s, '00-') THEN s
+             WHEN regexp_full_match(s, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') AND numeric_id IS NOT NULL
+                 THEN '00-' || printf('%09d', numeric_id)
+             ELSE s
+        END AS app_id,
+        CASE WHEN regexp_replace(full_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(full_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS full_name,
+        CASE WHEN regexp_replace(code_applicant, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(code_applicant, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS code_applicant,
+        CASE WHEN regexp_replace(city, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(city, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 100) END AS city,
+        CASE WHEN regexp_replace(specialization, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(specialization, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS specialization,
+        CASE WHEN regexp_replace(program, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(program, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS program,
+        CASE WHEN TRY_CAST(regexp_replace(priority, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10)) = floor(TRY_CAST(regexp_replace(priority, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) THEN TRY_CAST(TRY_CAST(regexp_replace(priority, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10)) AS INTEGER) END AS priority,
+        CASE WHEN regexp_replace(reg_number, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(reg_number, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS reg_number,
+        CASE WHEN regexp_replace(uniq_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(uniq_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS uniq_code,
+        CASE WHEN regexp_replace(sspvo_status, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN regexp_replace(regexp_replace(sspvo_status, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g') END AS sspvo_status,
+        load_date, file_mtime, source_file, line_no
+    FROM ids
+)
+SELECT app_id, full_name, code_applicant, city, specialization, program, priority, reg_number, uniq_code, sspvo_status
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY app_id ORDER BY load_date, file_mtime, source_file, line_no) AS k
+    FROM typed
+    WHERE app_id IS NOT NULL
+)
+WHERE k = 1
+"""
