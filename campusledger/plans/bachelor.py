@@ -629,3 +629,29 @@ FROM (
 )
 WHERE k = 1
 """
+
+
+# Reference SQL (DuckDB dialect, bak_applications registered as a view) stating
+# what normalize_application_ids returns.
+APPLICATION_ID_FORMS_SQL = """
+WITH raw AS (
+    SELECT id AS raw_id, CAST(count(*) AS BIGINT) AS rows FROM bak_applications GROUP BY id
+), ids AS (
+    SELECT *,
+           regexp_replace(raw_id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS s,
+           regexp_replace(substring(regexp_replace(raw_id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), 4), '^0+([0-9])', '\\1') AS digits,
+           TRY_CAST(trunc(TRY_CAST(regexp_replace(raw_id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS BIGINT) AS numeric_id
+    FROM raw
+)
+SELECT raw_id,
+       CASE WHEN s IS NULL OR s IN ('', 'nan', 'None') THEN NULL
+            WHEN starts_with(s, '00-') AND regexp_full_match(substring(s, 4), '[0-9]+')
+                THEN '00-' || CASE WHEN length(digits) < 9 THEN lpad(digits, 9, '0') ELSE digits END
+            WHEN starts_with(s, '00-') THEN s
+            WHEN regexp_full_match(s, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') AND numeric_id IS NOT NULL
+                THEN '00-' || printf('%09d', numeric_id)
+            ELSE s
+       END AS app_id,
+       rows
+FROM ids
+"""
