@@ -265,3 +265,58 @@ FROM per_row
 GROUP BY table_name, load_date, key_value
 HAVING sum(n) > 1
 """
+
+
+# Reference SQL (DuckDB dialect, landing tables registered as views) stating what
+# rejected_rows_report returns; the tests compare the Spark job with it.
+REJECTED_ROWS_SQL = """
+WITH keyed AS (
+    SELECT 'bak_applications' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') IS NULL OR regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') IN ('', 'nan', 'None') THEN NULL WHEN starts_with(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '00-') AND regexp_full_match(substring(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), 4), '[0-9]+') THEN '00-' || lpad(regexp_replace(substring(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), 4), '^0+([0-9])', '\\1'), CAST(greatest(9, length(regexp_replace(substring(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), 4), '^0+([0-9])', '\\1'))) AS INTEGER), '0') WHEN starts_with(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '00-') THEN regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') WHEN regexp_full_match(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(trunc(TRY_CAST(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS BIGINT) IS NOT NULL THEN '00-' || printf('%09d', TRY_CAST(trunc(TRY_CAST(regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS BIGINT)) ELSE regexp_replace(id, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM bak_applications
+    UNION ALL
+    SELECT 'bak_scores' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN regexp_replace(nomer, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(nomer, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM bak_scores
+    UNION ALL
+    SELECT 'bak_contracts' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN regexp_replace(dogovor, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(dogovor, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM bak_contracts
+    UNION ALL
+    SELECT 'bak_criteria' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN regexp_replace(scep, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') <> '' THEN substring(regexp_replace(regexp_replace(scep, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[\\x{FFFD}\\p{Co}]', '', 'g'), 1, 50) END AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM bak_criteria
+    UNION ALL
+    SELECT 'mag_contracts' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN contract_code IN ('', 'None') THEN NULL ELSE regexp_replace(contract_code, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM mag_contracts
+    UNION ALL
+    SELECT 'mag_schedules' AS table_name, load_date, file_mtime, source_file, line_no,
+           schedule_code AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM mag_schedules
+    UNION ALL
+    SELECT 'mag_payments' AS table_name, load_date, file_mtime, source_file, line_no,
+           TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(payment_id, ' ', ''), ',', '.'), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER) AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM mag_payments
+    UNION ALL
+    SELECT 'mag_criteria' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN program_name IN ('', 'None') THEN NULL ELSE regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS k0, TRY_CAST(trunc(TRY_CAST(regexp_replace(replace(replace(criteria_id, ' ', ''), ',', '.'), '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS DECIMAL(38, 10))) AS INTEGER) AS k1, 2 AS nkeys
+    FROM mag_criteria
+    UNION ALL
+    SELECT 'mag_plan' AS table_name, load_date, file_mtime, source_file, line_no,
+           CASE WHEN program_name IN ('', 'None') THEN NULL ELSE regexp_replace(program_name, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END AS k0, CAST(NULL AS VARCHAR) AS k1, 1 AS nkeys
+    FROM mag_plan
+), flagged AS (
+    SELECT *,
+           k0 IS NULL OR (nkeys = 2 AND k1 IS NULL) AS null_key,
+           row_number() OVER (
+               PARTITION BY table_name, k0, k1 ORDER BY load_date, file_mtime, source_file, line_no) AS seen
+    FROM keyed
+)
+SELECT table_name, load_date,
+       CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE null_key) AS BIGINT) AS null_key,
+       CAST(count(*) FILTER (WHERE NOT null_key AND seen > 1) AS BIGINT) AS repeated_key
+FROM flagged
+GROUP BY table_name, load_date
+"""
