@@ -382,3 +382,30 @@ SELECT name, report_date,
 FROM ranked
 WHERE pick = 1
 """
+
+# Reference SQL (DuckDB dialect, report_template registered as a view) stating
+# what classify_report_rows returns.
+TEMPLATE_TREE_SQL = """
+WITH numbered AS (
+    SELECT CAST(regexp_replace(row_num, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')
+                AS INTEGER) AS row_num,
+           name
+    FROM report_template
+    WHERE regexp_full_match(
+        regexp_replace(row_num, '^[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g'), '[0-9]+')
+), levelled AS (
+    SELECT row_num, name,
+           CASE WHEN contains(lower(name), 'итого') THEN 0
+                WHEN name IN ('Очное обучение', 'Очно-заочное обучение') THEN 1
+                WHEN starts_with(name, 'Направление подготовки') THEN 2
+                ELSE 3
+           END AS level
+    FROM numbered
+)
+SELECT row_num, name, level,
+       CAST(sum(CASE WHEN level <= 1 THEN 1 ELSE 0 END) OVER (
+           ORDER BY row_num RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS grp_form,
+       CAST(sum(CASE WHEN level <= 2 THEN 1 ELSE 0 END) OVER (
+           ORDER BY row_num RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS grp_dir
+FROM levelled
+"""
