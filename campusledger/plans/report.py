@@ -409,3 +409,57 @@ SELECT row_num, name, level,
            ORDER BY row_num RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS grp_dir
 FROM levelled
 """
+
+# Reference SQL (DuckDB dialect, tables registered as views) stating what
+# normalize_match_key and normalize_program_name return.
+_NAME_SOURCES_SQL = """
+WITH cleansed AS (
+    SELECT 'report_template' AS source, name FROM report_template
+    UNION ALL
+    SELECT 'mag_plan', CASE WHEN program_name IN ('', 'None') THEN NULL ELSE regexp_replace(program_name,
+        '^[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END
+    FROM mag_plan
+    UNION ALL
+    SELECT 'mag_criteria', CASE WHEN program_name IN ('', 'None') THEN NULL ELSE regexp_replace(program_name,
+        '^[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END
+    FROM mag_criteria
+    UNION ALL
+    SELECT 'mag_contracts', CASE WHEN specialization IN ('', 'None') THEN NULL ELSE regexp_replace(specialization,
+        '^[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') END
+    FROM mag_contracts
+), names AS (
+    SELECT DISTINCT source, name FROM cleansed WHERE name IS NOT NULL
+)
+"""
+
+MATCH_KEYS_SQL = _NAME_SOURCES_SQL + """
+SELECT source, name,
+       lower(regexp_replace(
+           regexp_replace(
+               regexp_replace(
+                   regexp_replace(
+                       regexp_replace(name, '(?s)[\\s\\p{Z}\\x{0B}\\x{85}]*/.*$', ''),
+                       '(?s)[\\s\\p{Z}\\x{0B}\\x{85}]*\\(.*\\)', ''),
+                   '^[0-9.]+[\\s\\p{Z}\\x{0B}\\x{85}]*', ''),
+               '[\\s\\p{Z}\\x{0B}\\x{85}]+', ' ', 'g'),
+           '^[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g')) AS match_key
+FROM names
+"""
+
+PROGRAM_NAMES_SQL = _NAME_SOURCES_SQL + """
+, normalised AS (
+    SELECT source, name,
+           regexp_replace(
+               regexp_replace(
+                   regexp_replace(
+                       regexp_replace(name, '[\\s\\p{Z}\\x{0B}\\x{85}]*/[\\s\\p{Z}\\x{0B}\\x{85}]*[A-Za-z].*', ''),
+                       '(?i)[\\s\\p{Z}\\x{0B}\\x{85}]*\\(онлайн\\)', '', 'g'),
+                   '(?i)[\\s\\p{Z}\\x{0B}\\x{85}]*\\(online\\)', '', 'g'),
+               '^[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{1C}-\\x{1F}\\x{85}]+$', '', 'g') AS normalized
+    FROM names
+    WHERE source <> 'report_template'
+)
+SELECT source, name, normalized,
+       coalesce(regexp_matches(normalized, '(?i)^(всего|итого)([^\\pL\\pN_]|$)'), FALSE) AS is_total
+FROM normalised
+"""
