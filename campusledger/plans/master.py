@@ -688,3 +688,57 @@ WITH ods AS (
 SELECT CAST(row_number() OVER (ORDER BY program_name) AS BIGINT) AS plan_id, program_name, budget_seats, contract_seats
 FROM picked
 """
+
+# Reference SQL (DuckDB dialect) stating what dim_mag_applicants and
+# dim_mag_programs return, numbered in key order as the jobs number them.
+DIM_APPLICANTS_SQL = """
+WITH ods AS (
+""" + ODS_CONTRACTS_SQL + """
+), picked AS (
+    SELECT applicant_code, applicant_name AS full_name, email FROM (
+        SELECT *, row_number() OVER (PARTITION BY applicant_code ORDER BY code DESC) AS k
+        FROM ods
+        WHERE applicant_code IS NOT NULL
+    )
+    WHERE k = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY applicant_code) AS BIGINT) AS applicant_id, applicant_code, full_name, email
+FROM picked
+"""
+
+_C11 = """regexp_replace(
+               regexp_replace(
+                   regexp_replace(
+                       regexp_replace({c}, '[\\s\\p{{Z}}\\x{{85}}]*/[\\s\\p{{Z}}\\x{{85}}]*[A-Za-z].*', ''),
+                       '(?i)[\\s\\p{{Z}}\\x{{85}}]*\\(онлайн\\)', '', 'g'),
+                   '(?i)[\\s\\p{{Z}}\\x{{85}}]*\\(online\\)', '', 'g'),
+               '^[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{1C}}-\\x{{1F}}\\x{{85}}]+$', '', 'g')"""
+
+DIM_PROGRAMS_SQL = """
+WITH con AS (
+""" + ODS_CONTRACTS_SQL + """
+), crit AS (
+""" + ODS_CRITERIA_SQL + """
+), plan AS (
+""" + ODS_ADMISSION_PLAN_SQL + """
+), stacked AS (
+    SELECT """ + _C11.format(c="specialization") + """ AS program_name,
+           program_name AS specialization, faculty, 0 AS src, code AS ord
+    FROM con
+    UNION ALL
+    SELECT """ + _C11.format(c="program_name") + """, NULL, NULL, 1, NULL FROM crit
+    UNION ALL
+    SELECT """ + _C11.format(c="program_name") + """, NULL, NULL, 2, NULL FROM plan
+), kept AS (
+    SELECT * FROM stacked
+    WHERE program_name IS NOT NULL
+      AND (src = 0 OR NOT regexp_matches(program_name, '(?i)^(всего|итого)([^\\pL\\pN_]|$)'))
+), picked AS (
+    SELECT program_name, specialization, faculty FROM (
+        SELECT *, row_number() OVER (PARTITION BY program_name ORDER BY src, ord NULLS FIRST) AS k FROM kept
+    )
+    WHERE k = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY program_name) AS BIGINT) AS program_id, program_name, specialization, faculty
+FROM picked
+"""
