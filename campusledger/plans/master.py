@@ -742,3 +742,43 @@ WITH con AS (
 SELECT CAST(row_number() OVER (ORDER BY program_name) AS BIGINT) AS program_id, program_name, specialization, faculty
 FROM picked
 """
+
+# Reference SQL (DuckDB dialect) stating what fact_mag_contracts returns: the
+# staged and typed contracts as above, the ODS row of each code on every day a
+# new staged row arrives for it, and a version opened whenever a tracked column
+# changes.
+FACT_CONTRACTS_SQL = ODS_CONTRACTS_SQL[: ODS_CONTRACTS_SQL.index("\nSELECT code, contract_code")] + """
+, states AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY code, load_date ORDER BY file_mtime DESC, source_file DESC, line_no DESC) AS k
+        FROM typed
+        WHERE code IS NOT NULL
+    )
+    WHERE k = 1
+), named AS (
+    SELECT * REPLACE (""" + _C11.format(c="specialization") + """ AS program_name)
+    FROM states
+), kept AS (
+    SELECT * FROM named WHERE applicant_code IS NOT NULL AND program_name IS NOT NULL
+), flagged AS (
+    SELECT *,
+           row_number() OVER w AS n,
+           lag(payment_status) OVER w AS prev_status,
+           lag(discount_percent) OVER w AS prev_discount,
+           lag(semester_cost) OVER w AS prev_cost
+    FROM kept
+    WINDOW w AS (PARTITION BY code ORDER BY load_date)
+), versions AS (
+    SELECT * FROM flagged
+    WHERE n = 1
+       OR payment_status IS DISTINCT FROM prev_status
+       OR discount_percent IS DISTINCT FROM prev_discount
+       OR semester_cost IS DISTINCT FROM prev_cost
+)
+SELECT code AS ods_contract_code, applicant_code, program_name, application_id, contract_date, has_files, is_active,
+       payment_status, discount_percent, semester_cost, total_sum, load_date, load_date AS valid_from,
+       lead(load_date) OVER (PARTITION BY code ORDER BY load_date) AS valid_to,
+       lead(load_date) OVER (PARTITION BY code ORDER BY load_date) IS NULL AS is_current
+FROM versions
+"""
