@@ -782,3 +782,21 @@ SELECT code AS ods_contract_code, applicant_code, program_name, application_id,
        lead(load_date) OVER (PARTITION BY code ORDER BY load_date) IS NULL AS is_current
 FROM versions
 """
+
+# Reference SQL (DuckDB dialect) stating what mart_mag_contracts returns.
+MART_CONTRACTS_SQL = """
+WITH fact AS (
+""" + FACT_CONTRACTS_SQL + """
+), apps AS (
+""" + DIM_APPLICANTS_SQL + """
+), progs AS (
+""" + DIM_PROGRAMS_SQL + """
+)
+SELECT f.ods_contract_code, f.application_id, f.applicant_code, a.full_name, a.email, p.program_name,
+       p.specialization, p.faculty, f.payment_status, f.discount_percent, f.semester_cost, f.total_sum,
+       f.has_files, f.is_active, f.valid_from, f.valid_to, f.is_current, f.load_date
+FROM fact AS f
+LEFT JOIN apps AS a ON f.applicant_code = a.applicant_code
+LEFT JOIN progs AS p ON f.program_name = p.program_name
+WHERE f.is_current
+"""
