@@ -800,3 +800,21 @@ LEFT JOIN apps AS a ON f.applicant_code = a.applicant_code
 LEFT JOIN progs AS p ON f.program_name = p.program_name
 WHERE f.is_current
 """
+
+# Reference SQL (DuckDB dialect) stating what mart_mag_contract_history returns.
+MART_CONTRACT_HISTORY_SQL = """
+WITH fact AS (
+""" + FACT_CONTRACTS_SQL + """
+), apps AS (
+""" + DIM_APPLICANTS_SQL + """
+), progs AS (
+""" + DIM_PROGRAMS_SQL + """
+)
+SELECT f.ods_contract_code, f.application_id, f.applicant_code, a.full_name, p.program_name, p.specialization,
+       p.faculty, f.payment_status, f.discount_percent, f.semester_cost, f.valid_from, f.valid_to, f.is_current,
+       f.load_date,
+       CAST(row_number() OVER (PARTITION BY f.ods_contract_code ORDER BY f.valid_from) AS INTEGER) AS version_num
+FROM fact AS f
+LEFT JOIN apps AS a ON f.applicant_code = a.applicant_code
+LEFT JOIN progs AS p ON f.program_name = p.program_name
+"""
