@@ -818,3 +818,37 @@ FROM fact AS f
 LEFT JOIN apps AS a ON f.applicant_code = a.applicant_code
 LEFT JOIN progs AS p ON f.program_name = p.program_name
 """
+
+# Reference SQL (DuckDB dialect) stating what fact_mag_schedules returns. A raw
+# schedule code is staged once, so each schedule has one state; it enters the
+# history on the first day its applicant is in the applicant dimension (the
+# first day a contract state carries that applicant), never before its own day.
+_CONTRACT_STATES_SQL = ODS_CONTRACTS_SQL[: ODS_CONTRACTS_SQL.index("\nSELECT code, contract_code")] + """
+SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY code, load_date ORDER BY file_mtime DESC, source_file DESC, line_no DESC) AS k
+    FROM typed
+    WHERE code IS NOT NULL
+)
+WHERE k = 1
+"""
+
+FACT_SCHEDULES_SQL = """
+WITH contract_states AS (
+""" + _CONTRACT_STATES_SQL + """
+), first_days AS (
+    SELECT applicant_code, min(load_date) AS first_day
+    FROM contract_states
+    WHERE applicant_code IS NOT NULL
+    GROUP BY applicant_code
+), schedules AS (
+""" + ODS_SCHEDULES_SQL.replace("\nFROM staged\n", ",\n    load_date\nFROM staged\n") + """
+), entered AS (
+    SELECT s.*, greatest(s.load_date, f.first_day) AS day
+    FROM schedules AS s
+    JOIN first_days AS f ON s.applicant_code = f.applicant_code
+)
+SELECT schedule_code, applicant_code, owner, discount_value, payment_status,
+       day AS load_date, day AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_current
+FROM entered
+"""
