@@ -852,3 +852,48 @@ SELECT schedule_code, applicant_code, owner, discount_value, payment_status,
        day AS load_date, day AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_current
 FROM entered
 """
+
+# Reference SQL (DuckDB dialect) stating what fact_mag_payments returns: the ODS
+# row of each payment id on every day a new staged row arrives for it; a state
+# enters the history on the first day its applicant is in the applicant
+# dimension (never before its own day, dropped if superseded by then), and a
+# version opens whenever the amount changes.
+FACT_PAYMENTS_SQL = """
+WITH contract_states AS (
+""" + _CONTRACT_STATES_SQL + """
+), first_days AS (
+    SELECT applicant_code, min(load_date) AS first_day
+    FROM contract_states
+    WHERE applicant_code IS NOT NULL
+    GROUP BY applicant_code
+), states AS (
+""" + ODS_PAYMENTS_SQL[: ODS_PAYMENTS_SQL.index("\nSELECT payment_id, deletion_mark")] + """
+SELECT * FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY payment_id, load_date ORDER BY file_mtime DESC, source_file DESC, line_no DESC) AS k
+    FROM typed
+    WHERE payment_id IS NOT NULL
+)
+WHERE k = 1
+), with_next AS (
+    SELECT *, lead(load_date) OVER (PARTITION BY payment_id ORDER BY load_date) AS next_day FROM states
+), gated AS (
+    SELECT p.*, greatest(p.load_date, f.first_day) AS day
+    FROM with_next AS p
+    JOIN first_days AS f ON p.applicant_code = f.applicant_code
+    WHERE p.next_day IS NULL OR greatest(p.load_date, f.first_day) < p.next_day
+), flagged AS (
+    SELECT *,
+           row_number() OVER w AS n,
+           lag(payment_amount) OVER w AS prev_amount
+    FROM gated
+    WINDOW w AS (PARTITION BY payment_id ORDER BY day)
+), versions AS (
+    SELECT * FROM flagged WHERE n = 1 OR payment_amount IS DISTINCT FROM prev_amount
+)
+SELECT CAST(payment_id AS VARCHAR) AS payment_id, applicant_code, contract_code, payment_date, payment_amount,
+       payment_name, has_security_payment, day AS load_date, day AS valid_from,
+       lead(day) OVER (PARTITION BY payment_id ORDER BY day) AS valid_to,
+       lead(day) OVER (PARTITION BY payment_id ORDER BY day) IS NULL AS is_current
+FROM versions
+"""
