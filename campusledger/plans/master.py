@@ -897,3 +897,25 @@ SELECT CAST(payment_id AS VARCHAR) AS payment_id, applicant_code, contract_code,
        lead(day) OVER (PARTITION BY payment_id ORDER BY day) IS NULL AS is_current
 FROM versions
 """
+
+# Reference SQL (DuckDB dialect) stating what mart_mag_payments returns.
+MART_PAYMENTS_SQL = """
+WITH pay AS (
+""" + FACT_PAYMENTS_SQL + """
+), con AS (
+""" + FACT_CONTRACTS_SQL + """
+), apps AS (
+""" + DIM_APPLICANTS_SQL + """
+), progs AS (
+""" + DIM_PROGRAMS_SQL + """
+)
+SELECT p.payment_id, p.contract_code, p.applicant_code, a.full_name, g.program_name, g.specialization,
+       p.payment_date, p.payment_amount, p.payment_name, p.has_security_payment,
+       c.payment_status AS contract_status, c.discount_percent AS contract_discount,
+       p.valid_from, p.valid_to, p.is_current, p.load_date
+FROM pay AS p
+LEFT JOIN apps AS a ON p.applicant_code = a.applicant_code
+LEFT JOIN (SELECT * FROM con WHERE is_current) AS c ON p.contract_code = c.ods_contract_code
+LEFT JOIN progs AS g ON c.program_name = g.program_name
+WHERE p.is_current
+"""
