@@ -51,7 +51,9 @@ def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str, partitions:
     )
 
 
-def numbered_within(df: DataFrame, group: Sequence[str], order: Sequence[str], id_col: str, partitions: int | None = None) -> DataFrame:
+def numbered_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], id_col: str, partitions: int | None = None, id_type: str = "int"
+) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... within each ``group`` following ``order`` (a total order per group).
 
     The same range-partitioning scheme as :func:`sequential_ids`, with the
@@ -81,5 +83,5 @@ def numbered_within(df: DataFrame, group: Sequence[str], order: Sequence[str], i
     # group values are never NULL here (callers number routed rows), so an equi-join on them is exact
     joined = ranged.join(offsets, ["_part", *group])
     return joined.select(
-        *df.columns, (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(id_col)
+        *df.columns, (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast(id_type).alias(id_col)
     )

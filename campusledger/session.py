@@ -32,23 +32,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is set by the deployment and points at shared storage.
-    Only when it is unset (a local test session) is a private temporary folder
-    created, once per application, and registered as the checkpoint folder.
+    That is the folder named by ``spark.checkpoint.dir``, or else the one the
+    deployment has set with ``setCheckpointDir``. Only a local session without
+    either gets a private temporary folder, once per application; on a cluster
+    executors could not see such a folder, so there it is an error.
     """
-    app = spark.sparkContext.applicationId
-    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(app)
-    if not root:
-        root = tempfile.mkdtemp(prefix="campusledger-ckpt-")
-        _LOCAL_ROOTS[app] = root
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current is None:
+        if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            root = tempfile.mkdtemp(prefix="campusledger-ckpt-")
+        sc.setCheckpointDir(root)
+    return root or current
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
