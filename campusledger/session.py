@@ -70,6 +70,18 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str):
+    """Write ``df`` to a fresh table in the shared folder and read it back.
+
+    Like :func:`materialize` this cuts the lineage and survives lost executors.
+    The table's size is then known, so Spark itself can tell whether to broadcast
+    it, and readers load only the columns that they use.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
