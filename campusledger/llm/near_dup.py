@@ -112,10 +112,12 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
        one document has cannot match, so documents with fewer than MATCHES shared
        ones drop out. Two documents with MATCHES equal coordinates meet in the
        rarest COORDINATES - MATCHES + 1 pairs of each, and only those are posted;
-       what very many documents have in common is skipped.
-    3. Each posting list is first compared with its smallest id only. That joins
-       large groups of copies with as many comparisons as documents. Then members
-       of one list that are still apart are compared with each other.
+       what very many documents have in common is skipped. Shingles that only one
+       document has bound what it can share, and rule out most edited copies.
+    3. Each posting list is first compared with one of its documents only, another
+       one in each list. That joins large groups of copies with as many comparisons
+       as postings. Then members of one list that are still apart are compared with
+       each other.
     4. Pairs with enough equal coordinates are confirmed on the whole sets.
     """
     ship_package(docs.sparkSession)
@@ -147,8 +149,6 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
     members = stored(
         shared.groupBy("rep").agg(pairs.alias("pairs")).where(F.size("pairs") >= MATCHES), "members"
     )  # at most COORDINATES pairs a row
-    posted = members.select("rep", "pairs", F.explode(F.slice("pairs", 1, F.size("pairs") - MATCHES + 1)).alias("pair"))
-
     ids = members.select(F.col("rep").alias("doc_id")).distinct()
     if ids.count() <= _FEW_IDS:
         ids = F.broadcast(ids)
@@ -162,20 +162,37 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
 
     sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(full, "rep bigint, shingles array<bigint>"), "shingles")
 
+    # shingles that no other member has
+    alone = sets.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("rep").alias("rep"))
+    own = alone.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
+    known = sets.select("rep", F.size("shingles").cast("bigint").alias("size")).join(own, "rep", "left")
+    known = known.select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    posted = stored(
+        members.join(known.where(F.col("common") * 100 >= F.col("size") * percent), "rep").select(
+            "rep", "size", "common", F.explode(F.slice("pairs", 1, F.size("pairs") - MATCHES + 1)).alias("pair")
+        ),
+        "posted",
+    )
+
     def matching(pairs: DataFrame) -> DataFrame:
         a, b = (members.select(F.col("rep").alias(x), F.col("pairs").alias(f"pairs_{x}")) for x in "ab")
         return pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("pairs_a", "pairs_b")) >= MATCHES).select("a", "b")
 
-    least = posted.groupBy("pair").agg(F.min("rep").alias("b"))
-    stars = posted.join(least, "pair").where("rep > b").select(F.col("rep").alias("a"), "b").distinct()
+    hubs = posted.groupBy("pair").agg(F.min_by("rep", F.xxhash64("rep", "pair")).alias("hub"))
+    stars = posted.join(hubs, "pair").where("rep != hub").select(F.greatest("rep", "hub").alias("a"), F.least("rep", "hub").alias("b"))
+    stars = stars.distinct()
     links = stored(_similar(matching(stars), sets, percent), "links")
 
     reached = components(links).withColumnRenamed("id", "rep")
-    grouped = posted.select("rep", "pair").join(reached, "rep", "left").withColumn("part", F.coalesce("component_id", "rep"))
+    grouped = posted.join(reached, "rep", "left").withColumn("part", F.coalesce("component_id", "rep"))
     split = grouped.groupBy("pair").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    grouped = stored(grouped.join(split, "pair", "left_semi").select("pair", "rep", "part"), "apart")
-    a, b = (grouped.select("pair", F.col("rep").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab")
-    apart = a.join(b, "pair").where("part_a < part_b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    grouped = stored(grouped.join(split, "pair", "left_semi").select("pair", "rep", "part", "size", "common"), "apart")
+    a, b = (
+        grouped.select("pair", F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("part", "size", "common"))) for x in "ab"
+    )
+    both = F.least("common_a", "common_b")  # more they cannot share
+    possible = both * 100 >= (F.col("size_a") + F.col("size_b") - both) * percent
+    apart = a.join(b, "pair").where((F.col("part_a") < F.col("part_b")) & possible).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     apart = apart.distinct().join(stars, ["a", "b"], "left_anti")  # those were compared before
     links = links.unionByName(_similar(matching(apart), sets, percent))
 
