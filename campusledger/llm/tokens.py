@@ -15,7 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SOLID = regex.compile(r"[!-~¡-ɏͰ-ᙿ]")
 
 #: Entries that a worker remembers at most, and the longest string that it remembers.
-_REMEMBERED, _LONGEST = 400_000, 48
+_REMEMBERED, _LONGEST = 1_000_000, 48
 
 
 class _Memory(dict):
@@ -75,6 +75,10 @@ class TokenEncoder:
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a word with the space before it; None where that space may belong to the match before."""
+        if word.isalpha():
+            return self.pieces[" " + word]
+        if word[:-1].isalpha() and word[-1] in ".,;:!?":
+            return self.pieces[" " + word[:-1]] + self.pieces[word[-1]]
         if not _SOLID.match(word):
             return None
         return b"".join([self.pieces[x] for x in self.matches(" " + word)])
@@ -82,9 +86,11 @@ class TokenEncoder:
     def encode(self, text: str) -> bytes:
         if self.by_word:
             first, *words = text.split(" ")
-            found = [self.words[word] for word in words]
-            if None not in found:
-                return b"".join([*(self.pieces[x] for x in self.matches(first)), *found])
+            found = [*map(self.pieces.__getitem__, self.matches(first)), *map(self.words.__getitem__, words)]
+            try:
+                return b"".join(found)
+            except TypeError:  # a None: white space that doesn't belong to one word
+                pass
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
