@@ -159,7 +159,8 @@ def write_token_files(
             counts += np.bincount(ids, minlength=size)
         yield counts, {index: int(counts.sum())}
 
-    counts, totals = rows.mapPartitionsWithIndex(count).treeReduce(lambda a, b: (a[0] + b[0], a[1] | b[1]))
+    merge = lambda a, b: (a[0] + b[0], a[1] | b[1])
+    counts, totals = rows.mapPartitionsWithIndex(count).treeAggregate((np.zeros(size, np.int64), {}), merge, merge)
     lengths = code_lengths(counts, max(LONGEST_CODE, size.bit_length()))
     before, start = {}, 0
     for index in sorted(totals):
