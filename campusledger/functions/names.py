@@ -10,7 +10,7 @@ from campusledger.functions.text import _col, strip
 # Programme-name normalisation used to build master dimensions: a Latin
 # translation suffix after a slash, then the online marks, each with the
 # whitespace before it; then strip.
-TRANSLATION_SUFFIX = r"(?U)\s*/\s*[A-Za-z].*"
+TRANSLATION_SUFFIX = r"(?sU)\s*/\s*[A-Za-z].*"
 ONLINE_MARK_RU = r"(?iU)\s*\(онлайн\)"
 ONLINE_MARK_EN = r"(?iU)\s*\(online\)"
 
@@ -64,11 +64,14 @@ def normalize_application_id(c: Column | str) -> Column:
     rest = F.substring(s, 4, 1 << 20)
     digits_no_zeros = F.regexp_replace(rest, r"^0+(?=\d)", "")
     padded_digits = F.when(F.length(digits_no_zeros) < 9, F.lpad(digits_no_zeros, 9, "0")).otherwise(digits_no_zeros)
+    whole = F.regexp_extract(s, r"^\+?0*([0-9]+)(\.[0-9]*)?$", 1)  # of any length
+    padded_whole = F.when(F.length(whole) < 9, F.lpad(whole, 9, "0")).otherwise(whole)
     numeric = s.try_cast("decimal(38,10)").try_cast("bigint")
     return (
         F.when(s.isNull() | s.isin("", "nan", "None"), F.lit(None).cast("string"))
         .when(s.startswith("00-") & rest.rlike(r"^[0-9]+$"), F.concat(F.lit("00-"), padded_digits))
         .when(s.startswith("00-"), s)
+        .when(whole != "", F.concat(F.lit("00-"), padded_whole))
         .when(s.rlike(_NUMBER) & numeric.isNotNull(), F.concat(F.lit("00-"), F.format_string("%09d", numeric)))
         .otherwise(s)
     )

@@ -26,8 +26,10 @@ def whole_int(c: Column | str) -> Column:
 
     '2.0' gives 2; '2.5', '1 200' and junk give NULL.
     """
-    d = strip(c).try_cast(_WIDE_DECIMAL)
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    text = strip(c)
+    d = text.try_cast(_WIDE_DECIMAL)
+    has_fraction = text.rlike(r"\.[0-9]*[1-9][0-9]*$")  # also one that the decimal rounds away
+    return F.when((d == F.floor(d)) & ~has_fraction, d.try_cast("int"))
 
 
 def truncated_int(c: Column | str) -> Column:
@@ -36,7 +38,10 @@ def truncated_int(c: Column | str) -> Column:
     '1 200' gives 1200, '-12,7' gives -12, junk gives NULL.
     """
     cleaned = strip(F.translate(F.translate(_col(c), " ", ""), ",", "."))
-    return cleaned.try_cast(_WIDE_DECIMAL).try_cast("int")
+    whole = F.regexp_extract(cleaned, r"^([+-]?[0-9]*)\.[0-9]+$", 1)  # cut before the decimal can round up
+    is_fraction = cleaned.rlike(r"^[+-]?[0-9]*\.[0-9]+$")
+    cut = F.when(~is_fraction, cleaned).when(whole.isin("", "+", "-"), "0").otherwise(whole)
+    return cut.try_cast(_WIDE_DECIMAL).try_cast("int")
 
 
 def locale_decimal(c: Column | str, precision: int, scale: int, unicode_spaces: bool) -> Column:

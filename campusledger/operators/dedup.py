@@ -22,14 +22,16 @@ def order_struct(order: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], first: bool) -> DataFrame:
-    keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
+def _pick(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], first: bool, columns: Sequence[str] | None = None
+) -> DataFrame:
+    keys, columns = list(keys), list(columns or df.columns)
+    payload = [c for c in columns if c not in keys]
     picker = F.min_by if first else F.max_by
     if not payload:
-        return df.select(*keys).distinct()
+        return df.select(*columns).distinct()
     picked = df.groupBy(*keys).agg(picker(F.struct(*payload), order_struct(order)).alias("_kept"))
-    return picked.select(*keys, "_kept.*").select(*df.columns)
+    return picked.select(*keys, "_kept.*").select(*columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = SOURCE_ORDER) -> DataFrame:
@@ -37,9 +39,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return _pick(df, keys, order, first=True)
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = SOURCE_ORDER) -> DataFrame:
-    """Last whole row per key in ``order``, NULL attributes included."""
-    return _pick(df, keys, order, first=False)
+def keep_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column] = SOURCE_ORDER,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Last whole row per key in ``order``, NULL attributes included.
+
+    With ``columns`` only those are returned, and only they and the order are read.
+    """
+    return _pick(df, keys, order, first=False, columns=columns)
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,7 +38,7 @@ from campusledger.session import materialize
 def similarity(candidate: pd.Series, value: pd.Series) -> pd.Series:
     """difflib ratio of (candidate, value) for aligned batches of string pairs."""
     return pd.Series(
-        [difflib.SequenceMatcher(None, a, b).ratio() for a, b in zip(candidate, value)],
+        [difflib.SequenceMatcher(None, a, b, autojunk=False).ratio() for a, b in zip(candidate, value)],
         dtype="float64",
     )
 
@@ -52,7 +52,7 @@ def _best_match_udf(vocabulary: Sequence[str]):
         for v in values:
             top = None
             for cand in vocab:
-                s = difflib.SequenceMatcher(None, cand, v).ratio()
+                s = difflib.SequenceMatcher(None, cand, v, autojunk=False).ratio()
                 if top is None or (s, cand) > top:
                     top = (s, cand)
             bests.append(top[1])

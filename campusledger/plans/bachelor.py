@@ -359,7 +359,8 @@ class BachelorStar:
     def mart_enriched_students(self) -> DataFrame:
         """Each current contract with the applicant's ranked choices as wide columns.
 
-        Choices are the applicant's current applications with priority 1..20,
+        Choices are the applicant's current applications with priority 1..20, and
+        those beyond as one array, ``further_choices``,
         each with its programme city, specialization and programme, the exam
         sum (rank2 of the score row at the same applicant, programme and
         priority) and the payment status of the contract at that position. They
@@ -376,8 +377,7 @@ class BachelorStar:
         a = self.applicants.select("applicant_id", "uniq_code")
         p = self.programs.select("program_id", "city", "specialization", "program")
         details = (
-            apps.where(F.col("priority") <= MAX_PRIORITIES)
-            .join(a.where(F.col("uniq_code").isNotNull()), "applicant_id")
+            apps.join(a.where(F.col("uniq_code").isNotNull()), "applicant_id")
             .join(p, "program_id")
             .join(cons.select(*key, "payment_status"), key, "left")
             .join(scores, key, "left")
@@ -391,6 +391,8 @@ class BachelorStar:
             for i in range(1, MAX_PRIORITIES + 1)
             for name, src in measures
         ]
+        further = F.struct("prio", *[F.col(src).alias(name) for name, src in measures])
+        cells.append(F.array_sort(F.collect_list(F.when(F.col("prio") > MAX_PRIORITIES, further))).alias("further_choices"))
         pivot = details.where(F.col("u_code").isNotNull()).groupBy("u_code").agg(*cells)
         base_a = self.applicants.select("applicant_id", "full_name", "code_applicant", "uniq_code")
         base = (
@@ -405,6 +407,7 @@ class BachelorStar:
             "admission_plan", "payment_status", "name_parent", "number_parent", "bvi", "ege",
             "individual_achievements", "total",
             *[f"{name}_p{i}" for i in range(1, MAX_PRIORITIES + 1) for name, _ in measures],
+            F.coalesce("further_choices", F.array()).alias("further_choices"),
         )
 
 

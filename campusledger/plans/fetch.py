@@ -89,7 +89,8 @@ def _summary(files: DataFrame, folder: str, staged: dict[str, DataFrame]) -> Dat
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    stamps = files.select(
+    # the other folder may hold a file of the same name
+    stamps = files.where(F.col("path").contains(f"/{folder}/")).select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file"), F.to_date("modification_time").alias("load_date")
     )
     return (

@@ -121,6 +121,9 @@ def previous_report_counts(spark: SparkSession, tables_dir: str, report_date: st
 
 # ---------------------------------------------------------------- leaf metrics
 
+# What the report needs of a contract; the rest, long comments included, is not read.
+REPORT_CONTRACT_COLUMNS = ["specialization", "applicant_code", "is_active", "payment_status", "payment_method"]
+
 
 def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False)).cast("int")
@@ -191,7 +194,7 @@ def assemble(tree: DataFrame, leaves: DataFrame, prev: DataFrame, extra_keys: tu
     t = tree.withColumn("match_key", C.match_key("name"))
     leaf_rows = t.where(F.col("level") == 3).join(leaves, [*ek, "match_key"], "left")
     leaf_vals = leaf_rows.select(
-        *ek, "row_num", "grp_form", "grp_dir",
+        *ek, "row_num", "name", "grp_form", "grp_dir",
         *[F.col(m) for m in METRICS], F.col("criterion"),
     )
     sums = [F.sum(m).alias(m) for m in METRICS]
@@ -206,7 +209,9 @@ def assemble(tree: DataFrame, leaves: DataFrame, prev: DataFrame, extra_keys: tu
     def renamed(df, suffix):
         return df.select(*[F.col(c).alias(c + suffix) if c in METRICS else F.col(c) for c in df.columns])
 
-    j = t.join(leaf_vals.select(*ek, "row_num", *[F.col(m).alias(m + "_l") for m in METRICS], "criterion"), [*ek, "row_num"], "left")
+    # numbers may repeat in the template, so a leaf is found by its number and name
+    leaf = ["row_num", "name"]
+    j = t.join(leaf_vals.select(*ek, *leaf, *[F.col(m).alias(m + "_l") for m in METRICS], "criterion"), [*ek, *leaf], "left")
     j = j.join(renamed(by_dir, "_d"), [*ek, "grp_dir"], "left").join(renamed(by_form, "_f"), [*ek, "grp_form"], "left")
     j = j.join(renamed(total, "_t"), group_keys, "left")
 
@@ -234,7 +239,7 @@ def assemble(tree: DataFrame, leaves: DataFrame, prev: DataFrame, extra_keys: tu
         "signed_prev", F.coalesce("signed_prev", F.lit(0)).cast("bigint")
     )
     kept = valued.where(F.col("name").isNotNull() & (C.strip("name") != ""))
-    w = Window.partitionBy(*ek).orderBy("row_num") if ek else Window.orderBy("row_num")
+    w = Window.partitionBy(*ek).orderBy("row_num", "name") if ek else Window.orderBy("row_num", "name")
     return kept.select(
         *ek,
         F.row_number().over(w).cast("int").alias("row_no"),
@@ -251,8 +256,8 @@ def daily_report(spark: SparkSession, tables_dir: str, report_date: str = REPORT
     def upto(df):
         return df.where(F.col("load_date") <= d)
 
-    con = keep_last(master.type_contracts(upto(master.staged(spark, tables_dir, "contracts"))).where(F.col("code").isNotNull()), ["code"])
-    pay = keep_last(master.type_payments(upto(master.staged(spark, tables_dir, "payments"))).where(F.col("payment_id").isNotNull()), ["payment_id"])
+    con = keep_last(master.type_contracts(upto(master.staged(spark, tables_dir, "contracts"))).where(F.col("code").isNotNull()), ["code"], columns=REPORT_CONTRACT_COLUMNS)
+    pay = keep_last(master.type_payments(upto(master.staged(spark, tables_dir, "payments"))).where(F.col("payment_id").isNotNull()), ["payment_id"], columns=["applicant_code", "payment_amount"])
     sch = keep_last(master.type_schedules(upto(master.staged(spark, tables_dir, "schedules"))), ["schedule_code"])
     plan = keep_last(master.type_plan(upto(master.staged(spark, tables_dir, "plan"))).where(F.col("program_name").isNotNull()), ["program_name"])
     crit = master.type_criteria(upto(master.staged(spark, tables_dir, "criteria"))).select("program_name", "criteria_id").distinct()

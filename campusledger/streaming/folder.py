@@ -26,13 +26,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campusledger.sources import dropfolder
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
 def drop_folder_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The live drop folder as a stream of newly arrived files (oldest first)."""
-    return (
+    return dropfolder.as_listing(
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder)
