@@ -17,6 +17,10 @@ from campusledger.session import ship_package, stored
 #: similar by 0.85 about two pairs in a million share fewer.
 COORDINATES, MATCHES = 64, 40
 
+#: Cells over which a set's shingles are spread. Where one set has an odd number in a cell and another an even one,
+#: the two differ by a shingle at least.
+CELLS = 512
+
 #: Ids that are sent to all executors at most; beyond it they are joined by a shuffle.
 _FEW_IDS = 1_000_000
 
@@ -117,7 +121,7 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
     3. Each posting list is first compared with one of its documents only, another
        one in each list. That joins large groups of copies with as many comparisons
        as postings. Then members of one list that are still apart are compared with
-       each other.
+       each other, but for those that differ in too many cells to be similar.
     4. Pairs with enough equal coordinates are confirmed on the whole sets.
     """
     ship_package(docs.sparkSession)
@@ -158,18 +162,21 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
             for k in range(0, batch.num_rows, 100):
                 ids, texts = batch.slice(k, 100).columns
                 sets = [x.view(np.int64) for x in shingle_sets(texts.to_pylist())]
-                yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], ["rep", "shingles"])
+                odd = [np.packbits(np.bincount(x & (CELLS - 1), minlength=CELLS) & 1).view(np.int64) for x in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(sets, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))], ["rep", "shingles", "odd"]
+                )
 
-    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(full, "rep bigint, shingles array<bigint>"), "shingles")
+    sets = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(full, "rep bigint, shingles array<bigint>, odd array<bigint>"), "shingles")
 
     # shingles that no other member has
     alone = sets.select("rep", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("rep").alias("rep"))
     own = alone.where("n = 1").groupBy("rep").agg(F.count("*").alias("own"))
-    known = sets.select("rep", F.size("shingles").cast("bigint").alias("size")).join(own, "rep", "left")
-    known = known.select("rep", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    known = sets.select("rep", "odd", F.size("shingles").cast("bigint").alias("size")).join(own, "rep", "left")
+    known = known.select("rep", "odd", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
     posted = stored(
         members.join(known.where(F.col("common") * 100 >= F.col("size") * percent), "rep").select(
-            "rep", "size", "common", F.explode(F.slice("pairs", 1, F.size("pairs") - MATCHES + 1)).alias("pair")
+            "rep", "odd", "size", "common", F.explode(F.slice("pairs", 1, F.size("pairs") - MATCHES + 1)).alias("pair")
         ),
         "posted",
     )
@@ -186,12 +193,14 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
     reached = components(links).withColumnRenamed("id", "rep")
     grouped = posted.join(reached, "rep", "left").withColumn("part", F.coalesce("component_id", "rep"))
     split = grouped.groupBy("pair").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y")
-    grouped = stored(grouped.join(split, "pair", "left_semi").select("pair", "rep", "part", "size", "common"), "apart")
+    grouped = stored(grouped.join(split, "pair", "left_semi").select("pair", "rep", "part", "odd", "size", "common"), "apart")
     a, b = (
-        grouped.select("pair", F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("part", "size", "common"))) for x in "ab"
+        grouped.select("pair", F.col("rep").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("part", "odd", "size", "common"))) for x in "ab"
     )
+    total = F.col("size_a") + F.col("size_b")
+    differ = sum(F.bit_count(F.get(F.col("odd_a"), F.lit(i)).bitwiseXOR(F.get(F.col("odd_b"), F.lit(i)))) for i in range(CELLS // 64))
     both = F.least("common_a", "common_b")  # more they cannot share
-    possible = both * 100 >= (F.col("size_a") + F.col("size_b") - both) * percent
+    possible = (both * (100 + percent) >= total * percent) & (differ * (100 + percent) <= total * (100 - percent))
     apart = a.join(b, "pair").where((F.col("part_a") < F.col("part_b")) & possible).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     apart = apart.distinct().join(stars, ["a", "b"], "left_anti")  # those were compared before
     links = links.unionByName(_similar(matching(apart), sets, percent))
