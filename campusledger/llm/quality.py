@@ -133,7 +133,12 @@ def fit_rules(
 
 
 def score_quality(docs: DataFrame, model: RuleModel, text_column: str = "text") -> DataFrame:
-    """Add ``score``, 0 to 1 and higher for better texts, to every row. An earlier column of that name is replaced."""
+    """Add ``score``, 0 to 1 and higher for better texts, to every row. An earlier column of that name is replaced.
+
+    The statistics pass through a generator of one row. Spark would otherwise move a filter on the score below them,
+    and compute each statistic anew for every condition that uses it.
+    """
     statistics = {f"_{n}": c for n, c in text_statistics(F.col(text_column)).items()}
     renamed = RuleModel(model.bias, [(w, tuple(c._replace(statistic=f"_{c.statistic}") for c in r)) for w, r in model.rules])
-    return docs.withColumns(statistics).withColumn("score", renamed.score()).drop(*statistics)
+    measured = docs.withColumns(statistics).withColumn("_measured", F.explode(F.array(F.struct(*statistics)))).drop(*statistics)
+    return measured.select(*docs.columns, "_measured.*").withColumn("score", renamed.score()).drop(*statistics)
