@@ -13,6 +13,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Characters that no version of Unicode counts as white space. A space before one of them always starts a match.
 _SOLID = regex.compile(r"[!-~¡-ɏͰ-ᙿ]")
+_BREAK = regex.compile(f" (?={_SOLID.pattern})")
+
+#: Characters after which a text is cut at the next such space, so that a long text takes no more memory than a short one.
+_PART = 4096
 
 #: Entries that a worker remembers at most, and the longest string that it remembers.
 _REMEMBERED, _LONGEST = 1_000_000, 48
@@ -40,8 +44,8 @@ class TokenEncoder:
     A byte-level BPE tokenizer splits a text into matches of a fixed pattern and
     merges each on its own. So the ids of a word never depend on its neighbours,
     and a worker asks the tokenizers library once for each word it remembers.
-    Texts with runs of white space, and tokenizers that normalise or split in
-    another way, go through the library whole. The strings of special tokens
+    Parts of a text with runs of white space go through the library as they are,
+    and so do whole texts where a tokenizer normalises or splits in another way. The strings of special tokens
     are ordinary text.
     """
 
@@ -76,21 +80,31 @@ class TokenEncoder:
     def _word(self, word: str) -> bytes | None:
         """Ids of a word with the space before it; None where that space may belong to the match before."""
         if word.isalpha():
-            return self.pieces[" " + word]
+            return self._piece(" " + word)
         if word[:-1].isalpha() and word[-1] in ".,;:!?":
-            return self.pieces[" " + word[:-1]] + self.pieces[word[-1]]
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         if not _SOLID.match(word):
             return None
         return b"".join([self.pieces[x] for x in self.matches(" " + word)])
 
     def encode(self, text: str) -> bytes:
-        if self.by_word:
-            first, *words = text.split(" ")
-            found = [*map(self.pieces.__getitem__, self.matches(first)), *map(self.words.__getitem__, words)]
-            try:
-                return b"".join(found)
-            except TypeError:  # a None: white space that doesn't belong to one word
-                pass
+        if not self.by_word:
+            return self._whole(text)
+        parts, start = [], 0
+        while cut := _BREAK.search(text, start + _PART):
+            parts.append(self._part(text[start : cut.start()]))
+            start = cut.start()
+        return b"".join([*parts, self._part(text[start:])])
+
+    def _part(self, text: str) -> bytes:
+        first, *words = text.split(" ")
+        found = [*map(self.pieces.__getitem__, self.matches(first)), *map(self.words.__getitem__, words)]
+        try:
+            return b"".join(found)
+        except TypeError:  # a None: white space that doesn't belong to one word
+            return self._whole(text)
+
+    def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 

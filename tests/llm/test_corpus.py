@@ -23,6 +23,7 @@ def prose(seed: int, n: int) -> str:
 
 
 ODD = [None, "", " ", "a  b", "\n \tx", "don't <|endoftext|> stop", "żółć 漢字 🙂 12½", prose(1, 30_000), "same", "same"]
+ODD += [f"{prose(2, 900)}  \n {prose(3, 900)} 漢字 {prose(4, 900)}\u00a0 it's", " ".join("漢字 x\n" for _ in range(3000))]
 
 
 @pytest.fixture(scope="module")
