@@ -15,7 +15,10 @@ existing ones (a later first day) never changes earlier ids.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,3 +88,29 @@ def numbered_within(
     return joined.select(
         *df.columns, (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast(id_type).alias(id_col)
     )
+
+
+def remembered_ids(rows: DataFrame, path: str, key: Sequence[str], id_col: str) -> DataFrame:
+    """``rows`` with the ids that earlier runs gave their keys; new keys get the next free ones.
+
+    ``path`` holds a table of keys and ids that only ever grows. A run appends its
+    new keys in one commit, so a run that fails changes no id, and neither do rows
+    that arrive later or vanish. Keys are unique in ``rows``, and NULL is a value
+    like any other. One run at a time may write to ``path``.
+    """
+    spark, key = rows.sparkSession, list(key)
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+
+    def known() -> DataFrame:
+        stored = spark.read.schema(rows.select(*key, id_col).schema).parquet(path)
+        return stored.select(*(F.col(c).alias(f"_{c}") for c in key), F.col(id_col).alias("_id"))
+
+    new, last = rows.select(*key), 0
+    try:
+        new, last = new.join(known(), same, "left_anti"), known().agg(F.max("_id")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    numbered = sequential_ids(new, key, id_col)
+    numbered.withColumn(id_col, F.col(id_col) + last).write.mode("append").parquet(path)
+    return rows.drop(id_col).join(known(), same).withColumnRenamed("_id", id_col).select(*rows.columns)

@@ -6,7 +6,8 @@ into ``<out_dir>/stg``, stacks them on the landing tables with a
 copied), and writes every table of the requested layers to
 ``<out_dir>/<layer>/<table>``. Each written table is a committed Parquet
 folder, so a failed run can be resumed from the last finished layer, and
-lost executors only recompute their own tasks.
+lost executors only recompute their own tasks. ``<out_dir>/keys`` remembers the
+ids of the dimensions, so later runs into the same folder never change one.
 
 The returned DataFrame reads back what was written: one row per table with its
 layer and row count.
@@ -20,6 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusledger.operators.keys import remembered_ids
 from campusledger.plans import bachelor, fetch, master, report
 from campusledger.session import scratch_path
 from campusledger.sources.landing import TableSet, read_table
@@ -85,6 +87,24 @@ MASTER_LAYERS: dict[str, dict[str, Job]] = {
     },
 }
 
+# Natural key and id column of each dimension.
+DIMENSION_KEYS: dict[str, tuple[tuple[str, ...], str]] = {
+    "dim_bak_applicants": (("code_applicant",), "applicant_id"),
+    "dim_bak_programs": (("program", "specialization", "city"), "program_id"),
+    "dim_bak_criteria": (("scep",), "criteria_id"),
+    "dim_mag_applicants": (("applicant_code",), "applicant_id"),
+    "dim_mag_programs": (("program_name",), "program_id"),
+    "dim_mag_criteria": (("program_name", "criteria_id"), "dim_criteria_id"),
+    "dim_mag_admission_plans": (("program_name",), "plan_id"),
+}
+
+
+def keep_ids(rows: DataFrame, table: str, out_dir: str) -> DataFrame:
+    """A dimension with the ids of earlier runs into ``out_dir``; other tables as they are."""
+    if table not in DIMENSION_KEYS:
+        return rows
+    return remembered_ids(rows, os.path.join(out_dir, "keys", table), *DIMENSION_KEYS[table])
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was written by an earlier run (works on any file system Spark reads)."""
@@ -122,7 +142,7 @@ def _run(
             continue
         for table, job in plan(tables)[layer].items():
             path = os.path.join(out_dir, layer, table)
-            job().write.mode("overwrite").parquet(path)
+            keep_ids(job(), table, out_dir).write.mode("overwrite").parquet(path)
             written.append((layer, table, path))
     out = None
     for layer, table, path in written:
@@ -142,6 +162,9 @@ def run_bachelor(spark: SparkSession, tables_dir: str, out_dir: str, layers: Seq
             def job():
                 if not star:
                     star.append(bachelor.BachelorStar(spark, tables))
+                    # before any fact refers to them
+                    star[0].applicants = keep_ids(star[0].applicants, "dim_bak_applicants", out_dir)
+                    star[0].programs = keep_ids(star[0].programs, "dim_bak_programs", out_dir)
                 return build(star[0])
 
             return job

@@ -129,3 +129,22 @@ def test_numbered_within_groups_with_a_hot_group(spark):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         expected.update({(g, r[2]): i for i, r in enumerate(ordered, 1)})
     assert got == expected
+
+
+def test_ids_outlive_later_runs(spark, tmp_path):
+    path = str(tmp_path / "ids")
+
+    def run(*names):
+        rows = spark.createDataFrame([(0, *n, "x") for n in names], "id bigint, program string, city string, note string")
+        out = keys.remembered_ids(rows, path, ["program", "city"], "id")
+        assert out.columns == rows.columns
+        return {(r.program, r.city): r.id for r in out.collect()}
+
+    assert run() == {}
+    first = run(("m", None), ("p", "a"), (None, None))
+    assert sorted(first.values()) == [1, 2, 3]
+    assert run(("m", None), ("p", "a"), (None, None)) == first
+    # new keys that sort before the others, while one is missing
+    later = run(("a", "a"), ("m", None), ("m", "b"), (None, None))
+    assert later == {k: v for k, v in first.items() if k != ("p", "a")} | {("a", "a"): 4, ("m", "b"): 5}
+    assert run(("p", "a")) == {("p", "a"): first["p", "a"]}
