@@ -1,8 +1,8 @@
 """Each operator over a folder of tables, with digests in place of long values.
 
 Every function takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet``, ``embeddings.parquet`` and ``labels.parquet``, and returns one
-row for each row of its table. Vocabulary files come from the folder that the
+``pages.parquet``, ``embeddings.parquet``, ``labels.parquet`` and
+``benchmark.parquet``, and but for the search returns one row for each row of its table. Vocabulary files come from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusledger.llm import bpe, exact_dedup, near_dup, packing, quality, sharding, token_files, url_filter, vector_join, warc
+from campusledger.llm import (
+    bpe,
+    exact_dedup,
+    lexical_search,
+    mixing,
+    near_dup,
+    packing,
+    quality,
+    sharding,
+    token_files,
+    url_filter,
+    vector_join,
+    warc,
+)
 from campusledger.session import scratch_path
 
 SHARDS = 8
@@ -116,3 +129,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 85 % of their five-word shingles."""
     return near_dup.mark_near_copies(_table(spark, folder, "documents"), percent=85)
+
+
+def found_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=10)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all sources by the weights 3, 1 and 2 in turn, to one and a half times the words there are."""
+    mixed = mixing.mix_sources(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
