@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusledger.sources import dropfolder
+from campusledger.sources import dropfolder, known_csv
 from campusledger.sources.landing import read_table
 
 
@@ -48,6 +48,13 @@ def ingest_isolate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dropfolder.file_status(drop_listing(spark, tables_dir))
 
 
+def ingest_csv_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bachelor contract exports of the known layout as raw rows, every record of every file."""
+    files = dropfolder.with_routes(read_table(spark, tables_dir, "export_files"))
+    files = files.where((F.col("folder") == "bak") & (F.col("entity") == "contracts") & F.col("path").endswith(".csv"))
+    return known_csv.read_known_csv(known_csv.listing_lines(files), "bak", "contracts")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating what
 # the routing jobs return; the tests compare the Spark jobs with it.
 _ROUTED = """

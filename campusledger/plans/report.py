@@ -22,7 +22,9 @@ from campusledger import functions as C
 from campusledger.operators.dedup import keep_last
 from campusledger.operators import scd2
 from campusledger.plans import master
+from campusledger.session import scratch_path
 from campusledger.sources.landing import read_table
+from campusledger.sources.store import TableStore
 
 # Report date of the stored report this module computes by default.
 REPORT_DATE = "2025-08-19"
@@ -249,9 +251,9 @@ def assemble(tree: DataFrame, leaves: DataFrame, prev: DataFrame, extra_keys: tu
     )
 
 
-def daily_report(spark: SparkSession, tables_dir: str, report_date: str = REPORT_DATE) -> DataFrame:
-    """The report of ``report_date`` over the ODS of all landing rows up to that day."""
-    d = F.lit(report_date).cast("date")
+def daily_report(spark: SparkSession, tables_dir: str, report_date: str = REPORT_DATE, upto: str | None = None) -> DataFrame:
+    """The report of ``report_date`` over the ODS of all landing rows up to that day, or up to another one."""
+    d = F.lit(upto or report_date).cast("date")
 
     def upto(df):
         return df.where(F.col("load_date") <= d)
@@ -278,15 +280,39 @@ def report_export(spark: SparkSession, tables_dir: str, report_date: str = REPOR
     ).orderBy("row_no")
 
 
-def write_snapshot(report: DataFrame, path: str, report_date: str) -> None:
-    """Write the day's report under ``report_date=<day>``, replacing only that day."""
-    (
-        report.withColumn("report_date", F.lit(report_date).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_date")
-        .parquet(path)
+# Text columns of the stored history of reports.
+HISTORY_COLUMNS = ("report_date", "row_num", "name", "signed")
+
+
+def start_history(store: TableStore, history: DataFrame) -> None:
+    """Take over the reports stored so far, with their text as it is."""
+    dates = [(row.report_date,) for row in history.select("report_date").distinct().collect()]
+    if dates:
+        rows = history.select(*HISTORY_COLUMNS).repartition("report_date")
+        store.commit(store.write("report_history", rows, by=["report_date"], replaced=dates))
+
+
+def write_report(store: TableStore, report: DataFrame, report_date: str) -> None:
+    """Store the report of a day and its signed counts in the history, in place of what both hold of that day.
+
+    Both change together, and other days keep their rows. ``report`` comes from
+    :func:`daily_report`.
+    """
+    day = F.lit(report_date).cast("date").alias("report_date")
+    whole = store.write("daily_reports", report.select("*", day), by=["report_date"], replaced=[(report_date,)])
+    counts = store.read_written(whole).select(
+        day, F.col("row_no").cast("string").alias("row_num"), "name", F.col("signed").cast("string").alias("signed")
     )
+    store.commit(whole, store.write("report_history", counts, by=["report_date"], replaced=[(report_date,)]))
+
+
+def daily_report_history_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history after the report of a past day, and twice that of the latest, were written into it."""
+    store = TableStore(spark, scratch_path(spark, "reports"))
+    start_history(store, read_table(spark, tables_dir, "report_history"))
+    for day in ("2025-08-13", REPORT_DATE, REPORT_DATE):
+        write_report(store, daily_report(spark, tables_dir, day, upto=REPORT_DATE), day)
+    return store.read("report_history")
 
 
 def write_export(export: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ import zipfile
 
 import pytest
 
-from campusledger.sources import dropfolder
+from campusledger.sources import dropfolder, known_csv
 from campusledger.sources.dropfolder import read_csv_records, read_xlsx_rows, sniff_delimiter
 
 LISTING = "path string, modification_time timestamp_ntz, length bigint, content binary"
@@ -151,12 +151,41 @@ def test_cells_headers_and_isolated_errors(spark):
     }
 
 
-def test_known_layout_csv_reader(spark, tmp_path):
-    # a made-up export of a known layout
-    (tmp_path / "kvitancii_rows.csv").write_text(
-        "Номер,Сумма,Лишняя колонка,Дата платежа\n0042,\"24 500,55\",x,10.07.2025\n7,,y,\n", encoding="utf-8"
-    )
-    df = dropfolder.read_known_csv(spark, str(tmp_path / "kvitancii_rows.csv"), "mag", "payments")
-    assert df.columns == ["payment_id", "payment_amount", "payment_date", "source_path"]
-    rows = sorted((r.payment_id, r.payment_amount, r.payment_date) for r in df.collect())
-    assert rows == [("0042", "24 500,55", "10.07.2025"), ("7", None, None)]
+# made-up exports of a known layout: other column orders, line breaks and quotes in fields, missing and unknown columns
+KNOWN = {
+    "a_1.csv": '\ufeffdogovor,city,total\r\n007,"Пермь, центр","1 000,5"\r\n\r\n"8","line one\r\n\r\nline ""two""",\r\n',
+    "a_2.csv": "city,Лишняя,dogovor\nPerm,x,9\nOmsk\n,,\n" + "".join(f'"a\n{k}",,k{k}\n' for k in range(40)),
+    "a_3.csv": "dogovor\n",
+    "a_4.csv": "",
+}
+
+
+@pytest.mark.parametrize("piece", [1, 7, 10_000])
+def test_known_layout_in_pieces_of_any_size(spark, monkeypatch, tmp_path, piece):
+    monkeypatch.setattr(known_csv, "_PIECE", piece)
+    files = [(f"file:/exports/bak/{name}", T0, text.encode()) for name, text in KNOWN.items()]
+    files.append(("file:/exports/bak/a_bad.csv", T0, "dogovor,city\n1,\n".encode() + b"2,\xff\n"))
+    expected = {("a_1.csv", 1, "007", "Пермь, центр", "1 000,5"), ("a_1.csv", 2, "8", 'line one\r\n\r\nline "two"', None),
+                ("a_2.csv", 1, "9", "Perm", None), ("a_2.csv", 2, None, "Omsk", None), ("a_2.csv", 3, None, None, None)}
+    expected |= {("a_2.csv", 4 + k, f"k{k}", f"a\n{k}", None) for k in range(40)}
+
+    def rows(lines):
+        found = known_csv.read_known_csv(lines, "bak", "contracts").collect()
+        return {(r.path.rsplit("/", 1)[1], r.record_no, r.dogovor, r.city, r.total) for r in found}
+
+    assert rows(known_csv.listing_lines(_listing(spark, files))) == expected
+    for path, _, content in files:
+        (tmp_path / path.rsplit("/", 1)[1]).write_bytes(content)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(20 * piece))  # splits within records
+    try:
+        assert rows(known_csv.folder_lines(spark, str(tmp_path))) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_known_layout_drops_empty_criteria(spark):
+    text = "scep,program_name\ns1,Право\n,\n,Право\n"
+    lines = known_csv.listing_lines(_listing(spark, [("file:/exports/bak/kriterii_1.csv", T0, text.encode())]))
+    rows = known_csv.read_known_csv(lines, "bak", "criteria").collect()
+    assert sorted((r.record_no, r.scep, r.program_name) for r in rows) == [(1, "s1", "Право"), (3, None, "Право")]
