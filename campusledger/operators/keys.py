@@ -18,11 +18,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusledger.session import checkpoint_root
+from campusledger.session import checkpoint_root, path_exists
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -106,11 +105,8 @@ def remembered_ids(rows: DataFrame, path: str, key: Sequence[str], id_col: str)
         return stored.select(*(F.col(c).alias(f"_{c}") for c in key), F.col(id_col).alias("_id"))
 
     new, last = rows.select(*key), 0
-    try:
+    if path_exists(spark, path):
         new, last = new.join(known(), same, "left_anti"), known().agg(F.max("_id")).first()[0] or 0
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
     numbered = sequential_ids(new, key, id_col)
     numbered.withColumn(id_col, F.col(id_col) + last).write.mode("append").parquet(path)
     return rows.drop(id_col).join(known(), same).withColumnRenamed("_id", id_col).select(*rows.columns)

@@ -17,6 +17,8 @@ and return a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import cached_property, wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from campusledger.operators.dedup import (
 from campusledger.operators.joins import join_checked
 from campusledger.operators.keys import sequential_ids
 from campusledger.session import materialize
-from campusledger.sources.landing import read_table
+from campusledger.sources.landing import StoredTables, read_table, stored_as
 
 LINEAGE = list(SOURCE_ORDER)
 
@@ -65,6 +67,7 @@ def _staged(spark: SparkSession, tables_dir: str, table: str, raw_key: str) -> D
     return insert_if_absent(df, [raw_key])
 
 
+@stored_as("ods_bak_applications", lineage=True)
 def ods_applications(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
     st = _staged(spark, tables_dir, "bak_applications", "id")
     typed = st.select(
@@ -78,6 +81,7 @@ def ods_applications(spark: SparkSession, tables_dir: str, with_lineage: bool =
     return out if with_lineage else out.drop(*LINEAGE)
 
 
+@stored_as("ods_bak_scores", lineage=True)
 def ods_scores(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
     st = _staged(spark, tables_dir, "bak_scores", "nomer")
     typed = st.select(
@@ -105,6 +109,7 @@ CONTRACT_COLUMNS = (
 )
 
 
+@stored_as("ods_bak_contracts", lineage=True)
 def ods_contracts(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
     st = _staged(spark, tables_dir, "bak_contracts", "dogovor")
     typed = st.select(
@@ -131,6 +136,7 @@ def ods_contracts(spark: SparkSession, tables_dir: str, with_lineage: bool = Fal
     return out if with_lineage else out.drop(*LINEAGE)
 
 
+@stored_as("ods_bak_criteria", lineage=True)
 def ods_criteria(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
     st = _staged(spark, tables_dir, "bak_criteria", "scep")
     typed = st.select(
@@ -182,20 +188,48 @@ def harmonize(df: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 class BachelorOds:
-    """The four ODS tables plus the harmonised versions used by the star schema."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        # every star table reads these several times (name map, dimensions,
-        # facts): each ODS table is computed once and checkpointed
-        self.apps = materialize(ods_applications(spark, tables_dir, with_lineage=True))
-        self.scores = materialize(ods_scores(spark, tables_dir, with_lineage=True))
-        self.contracts = materialize(ods_contracts(spark, tables_dir, with_lineage=True))
-        self.criteria = ods_criteria(spark, tables_dir)
+    """The four ODS tables plus the harmonised versions used by the star schema, each computed when first used."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str | StoredTables):
+        self.spark, self.tables_dir = spark, tables_dir
+
+    def _once(self, table: str, job) -> DataFrame:
+        """An ODS table that many parts of the star read: from the store, or computed once and checkpointed."""
+        rows = job(self.spark, self.tables_dir, with_lineage=True)
+        return rows if isinstance(self.tables_dir, StoredTables) and table in self.tables_dir.visible else materialize(rows)
+
+    @cached_property
+    def apps(self) -> DataFrame:
+        return self._once("ods_bak_applications", ods_applications)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return self._once("ods_bak_scores", ods_scores)
+
+    @cached_property
+    def contracts(self) -> DataFrame:
+        return self._once("ods_bak_contracts", ods_contracts)
+
+    @cached_property
+    def criteria(self) -> DataFrame:
+        return ods_criteria(self.spark, self.tables_dir)
+
+    @cached_property
+    def mapping(self) -> DataFrame:
         # one row per distinct name: computed once, read by every harmonised table
-        self.mapping = materialize(harmonization_map(self.apps, self.scores, self.contracts))
-        self.h_apps = harmonize(self.apps, self.mapping)
-        self.h_scores = harmonize(self.scores, self.mapping)
-        self.h_contracts = harmonize(self.contracts, self.mapping)
+        return materialize(harmonization_map(self.apps, self.scores, self.contracts))
+
+    @cached_property
+    def h_apps(self) -> DataFrame:
+        return harmonize(self.apps, self.mapping)
+
+    @cached_property
+    def h_scores(self) -> DataFrame:
+        return harmonize(self.scores, self.mapping)
+
+    @cached_property
+    def h_contracts(self) -> DataFrame:
+        return harmonize(self.contracts, self.mapping)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -266,18 +300,41 @@ def _open_versions(df: DataFrame) -> DataFrame:
 VERSION = ["valid_from", "valid_to", "is_current"]
 
 
+def _stored_in_star(table: str):
+    """A table of the star that comes from the store if it is there."""
+
+    def mark(build):
+        @wraps(build)
+        def read_or_build(star: BachelorStar) -> DataFrame:
+            return stored_as(table)(lambda *_: build(star))(star.ods.spark, star.ods.tables_dir)
+
+        return read_or_build
+
+    return mark
+
+
 class BachelorStar:
-    """Dimensions and SCD2 facts of one warehouse run."""
+    """Dimensions and SCD2 facts of one warehouse run, each computed when first used."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | StoredTables):
         self.ods = BachelorOds(spark, tables_dir)
-        self.applicants = dim_applicants_from(self.ods)
-        self.programs = dim_programs_from(self.ods)
 
+    @cached_property
+    @_stored_in_star("dim_bak_applicants")
+    def applicants(self) -> DataFrame:
+        return dim_applicants_from(self.ods)
+
+    @cached_property
+    @_stored_in_star("dim_bak_programs")
+    def programs(self) -> DataFrame:
+        return dim_programs_from(self.ods)
+
+    @_stored_in_star("fact_bak_applications")
     def fact_applications(self) -> DataFrame:
         r = _open_versions(_resolve(self.ods.h_apps, self.applicants, self.programs))
         return r.select("app_id", "applicant_id", "program_id", "sspvo_status", "priority", "reg_number", "uniq_code", *VERSION)
 
+    @_stored_in_star("fact_bak_scores")
     def fact_scores(self) -> DataFrame:
         r = _open_versions(_resolve(self.ods.h_scores, self.applicants, self.programs))
         return r.select(
@@ -286,6 +343,7 @@ class BachelorStar:
             "rank13", *VERSION,
         )
 
+    @_stored_in_star("fact_bak_contracts")
     def fact_contracts(self) -> DataFrame:
         r = _open_versions(_resolve(self.ods.h_contracts, self.applicants, self.programs))
         return r.select(
@@ -386,6 +444,10 @@ class BachelorStar:
         )
         measures = [("city", "city"), ("spec", "specialization"), ("prog", "program"),
                     ("score", "sum_points"), ("pay_status", "payment_status")]
+        # several rows may meet at one priority; each cell takes its own maximum
+        details = details.where(F.col("u_code").isNotNull()).groupBy("u_code", "prio").agg(
+            *(F.max(source).alias(source) for _, source in measures)
+        )
         cells = [
             F.max(F.when(F.col("prio") == i, F.col(src))).alias(f"{name}_p{i}")
             for i in range(1, MAX_PRIORITIES + 1)
@@ -393,7 +455,7 @@ class BachelorStar:
         ]
         further = F.struct("prio", *[F.col(src).alias(name) for name, src in measures])
         cells.append(F.array_sort(F.collect_list(F.when(F.col("prio") > MAX_PRIORITIES, further))).alias("further_choices"))
-        pivot = details.where(F.col("u_code").isNotNull()).groupBy("u_code").agg(*cells)
+        pivot = details.groupBy("u_code").agg(*cells)
         base_a = self.applicants.select("applicant_id", "full_name", "code_applicant", "uniq_code")
         base = (
             cons.join(base_a, "applicant_id")

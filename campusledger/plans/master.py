@@ -21,7 +21,7 @@ from campusledger import functions as C
 from campusledger.operators import scd2
 from campusledger.operators.dedup import SOURCE_ORDER, insert_if_absent, keep_first, keep_last, union_sources
 from campusledger.operators.keys import sequential_ids
-from campusledger.sources.landing import read_table
+from campusledger.sources.landing import read_table, stored_as
 
 LINEAGE = list(SOURCE_ORDER)
 
@@ -138,39 +138,55 @@ def staged(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     return insert_if_absent(read_table(spark, tables_dir, f"mag_{entity}"), keys)
 
 
+@stored_as("ods_mag_contracts", only_load=True)
 def typed_staged_contracts(spark, tables_dir) -> DataFrame:
     return type_contracts(staged(spark, tables_dir, "contracts")).where(F.col("code").isNotNull())
 
 
+@stored_as("ods_mag_schedules", only_load=True)
+def typed_staged_schedules(spark, tables_dir) -> DataFrame:
+    return type_schedules(staged(spark, tables_dir, "schedules"))
+
+
+@stored_as("ods_mag_payments", only_load=True)
 def typed_staged_payments(spark, tables_dir) -> DataFrame:
     return type_payments(staged(spark, tables_dir, "payments")).where(F.col("payment_id").isNotNull())
 
 
+@stored_as("ods_mag_admission_plan", only_load=True)
+def typed_staged_plan(spark, tables_dir) -> DataFrame:
+    return type_plan(staged(spark, tables_dir, "plan")).where(F.col("program_name").isNotNull())
+
+
 # ---------------------------------------------------------------- ODS
 
 
+@stored_as("ods_mag_contracts", lineage=True)
 def ods_contracts(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
     out = keep_last(typed_staged_contracts(spark, tables_dir), ["code"])
     return out if with_lineage else out.drop(*LINEAGE)
 
 
+@stored_as("ods_mag_schedules", lineage=True)
 def ods_schedules(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
-    out = keep_last(type_schedules(staged(spark, tables_dir, "schedules")), ["schedule_code"])
+    out = keep_last(typed_staged_schedules(spark, tables_dir), ["schedule_code"])
     return out if with_lineage else out.drop(*LINEAGE)
 
 
+@stored_as("ods_mag_payments", lineage=True)
 def ods_payments(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
     out = keep_last(typed_staged_payments(spark, tables_dir), ["payment_id"])
     return out if with_lineage else out.drop(*LINEAGE)
 
 
+@stored_as("ods_mag_criteria")
 def ods_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_criteria(staged(spark, tables_dir, "criteria")).select("program_name", "criteria_id").distinct()
 
 
+@stored_as("ods_mag_admission_plan", lineage=True)
 def ods_plan(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
-    typed = type_plan(staged(spark, tables_dir, "plan")).where(F.col("program_name").isNotNull())
-    out = keep_last(typed, ["program_name"])
+    out = keep_last(typed_staged_plan(spark, tables_dir), ["program_name"])
     return out if with_lineage else out.drop(*LINEAGE)
 
 
@@ -201,11 +217,13 @@ def dim_programs_unkeyed(contracts: DataFrame, criteria: DataFrame, plan: DataFr
     return picked.select("program_name", "specialization", "faculty")
 
 
+@stored_as("dim_mag_programs")
 def dim_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = dim_programs_unkeyed(ods_contracts(spark, tables_dir), ods_criteria(spark, tables_dir), ods_plan(spark, tables_dir))
     return sequential_ids(base, ["program_name"], "program_id").select("program_id", "program_name", "specialization", "faculty")
 
 
+@stored_as("dim_mag_applicants")
 def dim_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name and e-mail from each applicant's greatest contract code."""
     ods = ods_contracts(spark, tables_dir).where(F.col("applicant_code").isNotNull())
@@ -216,6 +234,7 @@ def dim_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequential_ids(base, ["applicant_code"], "applicant_id").select("applicant_id", "applicant_code", "full_name", "email")
 
 
+@stored_as("dim_mag_criteria")
 def dim_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = _normalized_programs(ods_criteria(spark, tables_dir), "program_name").distinct()
     return sequential_ids(base, ["program_name", "criteria_id"], "dim_criteria_id").select(
@@ -223,6 +242,7 @@ def dim_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@stored_as("dim_mag_admission_plans")
 def dim_admission_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seats per normalised programme; the last raw name in binary order wins."""
     plan = ods_plan(spark, tables_dir).withColumn("_raw", F.col("program_name"))
@@ -258,6 +278,7 @@ FACT_CONTRACT_COLUMNS = (
 )
 
 
+@stored_as("fact_mag_contracts")
 def fact_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     states = contract_states(spark, tables_dir).withColumn("program_name", C.normalize_program_name("specialization"))
     states = states.where(F.col("applicant_code").isNotNull() & F.col("program_name").isNotNull())
@@ -277,9 +298,9 @@ def _gated_history(states: DataFrame, keys, tracked, first_days: DataFrame) -> D
     return scd2.history_from_states(gated, keys, tracked)
 
 
+@stored_as("fact_mag_schedules")
 def fact_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sched = type_schedules(staged(spark, tables_dir, "schedules"))
-    states = scd2.last_state_per_day(sched, ["schedule_code"])
+    states = scd2.last_state_per_day(typed_staged_schedules(spark, tables_dir), ["schedule_code"])
     first_days = applicant_first_days(contract_states(spark, tables_dir))
     hist = _gated_history(states, ["schedule_code"], SCHEDULE_TRACKED, first_days)
     return hist.select(
@@ -288,6 +309,7 @@ def fact_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@stored_as("fact_mag_payments")
 def fact_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     states = scd2.last_state_per_day(typed_staged_payments(spark, tables_dir), ["payment_id"])
     first_days = applicant_first_days(contract_states(spark, tables_dir))

@@ -258,10 +258,10 @@ def daily_report(spark: SparkSession, tables_dir: str, report_date: str = REPORT
     def upto(df):
         return df.where(F.col("load_date") <= d)
 
-    con = keep_last(master.type_contracts(upto(master.staged(spark, tables_dir, "contracts"))).where(F.col("code").isNotNull()), ["code"], columns=REPORT_CONTRACT_COLUMNS)
-    pay = keep_last(master.type_payments(upto(master.staged(spark, tables_dir, "payments"))).where(F.col("payment_id").isNotNull()), ["payment_id"], columns=["applicant_code", "payment_amount"])
-    sch = keep_last(master.type_schedules(upto(master.staged(spark, tables_dir, "schedules"))), ["schedule_code"])
-    plan = keep_last(master.type_plan(upto(master.staged(spark, tables_dir, "plan"))).where(F.col("program_name").isNotNull()), ["program_name"])
+    con = keep_last(upto(master.typed_staged_contracts(spark, tables_dir)), ["code"], columns=REPORT_CONTRACT_COLUMNS)
+    pay = keep_last(upto(master.typed_staged_payments(spark, tables_dir)), ["payment_id"], columns=["applicant_code", "payment_amount"])
+    sch = keep_last(upto(master.typed_staged_schedules(spark, tables_dir)), ["schedule_code"], columns=["reg_number", "discount_percent"])
+    plan = keep_last(upto(master.typed_staged_plan(spark, tables_dir)), ["program_name"])
     crit = master.type_criteria(upto(master.staged(spark, tables_dir, "criteria"))).select("program_name", "criteria_id").distinct()
     leaves = leaf_metrics(con, pay, sch, plan, crit)
     tree = F.broadcast(classify_report_rows(spark, tables_dir))

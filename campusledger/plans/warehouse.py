@@ -1,22 +1,20 @@
 """Whole warehouse runs: fetch -> ODS -> DDS -> marts (-> daily report), by layer or end to end.
 
-A run stages the drop folder's exports (see :mod:`campusledger.plans.fetch`)
-into ``<out_dir>/stg``, stacks them on the landing tables with a
-:class:`~campusledger.sources.landing.TableSet` (the landing tables are not
-copied), and writes every table of the requested layers to
-``<out_dir>/<layer>/<table>``. Each written table is a committed Parquet
-folder, so a failed run can be resumed from the last finished layer, and
-lost executors only recompute their own tasks. ``<out_dir>/keys`` remembers the
-ids of the dimensions, so later runs into the same folder never change one.
-
-The returned DataFrame reads back what was written: one row per table with its
-layer and row count.
+A run stages the export files of a folder (see :mod:`campusledger.plans.fetch`) and
+builds each layer from the stored tables of the layers below. All tables of a layer
+are committed to a :class:`~campusledger.sources.store.TableStore` together: a run
+that fails leaves the last state of that layer as it was, and can be resumed there.
+Facts are stored by current and closed versions, so marts open the current ones
+only. ``<out_dir>/keys`` remembers the ids of the dimensions, so later runs into the
+same folder never change one.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +22,12 @@ from pyspark.sql import functions as F
 from campusledger.operators.keys import remembered_ids
 from campusledger.plans import bachelor, fetch, master, report
 from campusledger.session import scratch_path
-from campusledger.sources.landing import TableSet, read_table
+from campusledger.sources.landing import StoredTables, read_table
+from campusledger.sources.store import TableStore, Written
 
 LAYERS = ("stg", "ods", "dds", "mart")
 
-Job = Callable[[SparkSession, "str | TableSet"], DataFrame]
+Job = Callable[[SparkSession, StoredTables], DataFrame]
 
 BACHELOR_ODS: dict[str, Job] = {
     "ods_bak_applications": bachelor.ods_applications,
@@ -37,8 +36,8 @@ BACHELOR_ODS: dict[str, Job] = {
     "ods_bak_criteria": bachelor.ods_criteria,
 }
 
-# Star-schema tables of one run, built from a single BachelorStar so the name
-# map and the dimension ids are computed once and shared by all of them.
+# Tables of the bachelor star schema and its marts, built from one BachelorStar per
+# layer, so that the name map and the ids of the dimensions are computed once.
 BACHELOR_STAR: dict[str, dict[str, Callable[[bachelor.BachelorStar], DataFrame]]] = {
     "dds": {
         "dim_bak_applicants": lambda star: star.applicants,
@@ -106,85 +105,86 @@ def keep_ids(rows: DataFrame, table: str, out_dir: str) -> DataFrame:
     return remembered_ids(rows, os.path.join(out_dir, "keys", table), *DIMENSION_KEYS[table])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder was written by an earlier run (works on any file system Spark reads)."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
-
-
-def _run(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    folder: str,
-    newest_only: bool,
-    plan: Callable[[TableSet], dict[str, dict[str, Callable[[], DataFrame]]]],
-    layers: Sequence[str],
-) -> DataFrame:
-    written: list[tuple[str, str, str]] = []
-    stg_dir = os.path.join(out_dir, "stg")
-    files = read_table(spark, tables_dir, "drop_files")
-    staged = fetch.fetch(files, folder, newest_only)
-    extra = {}
-    for table, rows in staged.items():
-        path = os.path.join(stg_dir, table)
-        if "stg" in layers:
-            rows.write.mode("overwrite").parquet(path)
-        if "stg" in layers or _exists(spark, path):
-            extra[table] = (path,)
-            written.append(("stg", table, path))
-    tables = TableSet(tables_dir, extra)
-    for layer in LAYERS[1:]:
-        if layer not in layers:
-            continue
-        for table, job in plan(tables)[layer].items():
-            path = os.path.join(out_dir, layer, table)
-            keep_ids(job(), table, out_dir).write.mode("overwrite").parquet(path)
-            written.append((layer, table, path))
-    out = None
-    for layer, table, path in written:
-        counted = spark.read.parquet(path).agg(F.count("*").alias("rows")).select(
-            F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(path).alias("path"), "rows"
-        )
-        out = counted if out is None else out.unionByName(counted)
-    return out
+# ODS tables without the lineage of their rows.
+NO_LINEAGE = ("ods_mag_criteria",)
+
+
+@dataclass(frozen=True)
+class LayerRun:
+    """What one run wrote of a layer, and how long it took."""
+
+    layer: str
+    writes: Sequence[Written]
+    seconds: float
+
+    @property
+    def rows(self) -> int:
+        return sum(w.rows for w in self.writes)
+
+
+def _jobs(spark: SparkSession, folder: str, layer: str, tables: StoredTables, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """The tables of a layer above staging, each with what computes its rows."""
+    def of_job(table: str, job: Job) -> Callable[[], DataFrame]:
+        options = {"with_lineage": True} if layer == "ods" and table not in NO_LINEAGE else {}
+        return lambda: keep_ids(job(spark, tables, **options), table, out_dir)
+
+    if folder == "mag" or layer == "ods":
+        jobs = MASTER_LAYERS[layer] if folder == "mag" else BACHELOR_ODS
+        return {table: of_job(table, job) for table, job in jobs.items()}
+    star = bachelor.BachelorStar(spark, tables)
+    if layer == "dds":  # ids come before any fact refers to them
+        star.applicants = keep_ids(star.applicants, "dim_bak_applicants", out_dir)
+        star.programs = keep_ids(star.programs, "dim_bak_programs", out_dir)
+    kept = ("dim_bak_applicants", "dim_bak_programs")
+    return {
+        table: (lambda t=table, b=build: b(star) if t in kept else keep_ids(b(star), t, out_dir))
+        for table, build in BACHELOR_STAR[layer].items()
+    }
+
+
+def run_layers(
+    spark: SparkSession, folder: str, files: DataFrame, tables_dir: str, out_dir: str,
+    layers: Sequence[str] = LAYERS, landing: bool = True, load_date: str | None = None,
+) -> list[LayerRun]:
+    """Build the ``layers`` of one pipeline (``bak`` or ``mag``), lowest first, from export files.
+
+    Bachelor runs stage every file, master runs the newest of each entity. With
+    ``landing`` staged rows come on top of the landing tables of ``tables_dir``;
+    without, the warehouse holds this one load alone. Layers left out are read as an
+    earlier run stored them.
+    """
+    store, visible, runs = TableStore(spark, out_dir), frozenset(), []
+    for layer in LAYERS:
+        started, before = time.monotonic(), visible
+        if layer == "stg":
+            staged = fetch.fetch(files, folder, newest_only=folder == "mag", load_date=load_date)
+            jobs = {table: (lambda rows=rows: rows) for table, rows in staged.items()}
+        else:
+            jobs = _jobs(spark, folder, layer, StoredTables(tables_dir, store, before, landing), out_dir)
+        if layer in layers:
+            writes = []
+            for table, rows in jobs.items():
+                versions = {"by": ["is_current"], "replaced": [(True,), (False,)]} if table.startswith("fact_") else {}
+                writes.append(store.write(table, rows(), **versions))
+            store.commit(*writes)
+            runs.append(LayerRun(layer, writes, time.monotonic() - started))
+        visible |= {table for table in jobs if table in store}
+    return runs
+
+
+def _written(spark: SparkSession, runs: Sequence[LayerRun]) -> DataFrame:
+    rows = [(run.layer, w.table, w.path, w.rows) for run in runs for w in run.writes]
+    return spark.createDataFrame(rows, "layer string, table_name string, path string, rows bigint")
 
 
 def run_bachelor(spark: SparkSession, tables_dir: str, out_dir: str, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """Bachelor warehouse: every routed export staged, then the requested layers written."""
-    def plan(tables: TableSet):
-        star: list[bachelor.BachelorStar] = []
-
-        def on_star(build):
-            def job():
-                if not star:
-                    star.append(bachelor.BachelorStar(spark, tables))
-                    # before any fact refers to them
-                    star[0].applicants = keep_ids(star[0].applicants, "dim_bak_applicants", out_dir)
-                    star[0].programs = keep_ids(star[0].programs, "dim_bak_programs", out_dir)
-                return build(star[0])
-
-            return job
-
-        jobs = {"ods": {t: (lambda j=j: j(spark, tables)) for t, j in BACHELOR_ODS.items()}}
-        for layer, tables_of_layer in BACHELOR_STAR.items():
-            jobs[layer] = {t: on_star(b) for t, b in tables_of_layer.items()}
-        return jobs
-
-    return _run(spark, tables_dir, out_dir, "bak", False, plan, layers)
+    """Bachelor warehouse: every routed export staged, then the requested layers; returns the tables written."""
+    return _written(spark, run_layers(spark, "bak", read_table(spark, tables_dir, "drop_files"), tables_dir, out_dir, layers))
 
 
 def run_master(spark: SparkSession, tables_dir: str, out_dir: str, layers: Sequence[str] = LAYERS) -> DataFrame:
     """Master warehouse: newest export per entity staged, then the requested layers and the daily report."""
-    def plan(tables: TableSet):
-        return {
-            layer: {t: (lambda j=j: j(spark, tables)) for t, j in jobs.items()} for layer, jobs in MASTER_LAYERS.items()
-        }
-
-    return _run(spark, tables_dir, out_dir, "mag", True, plan, layers)
+    return _written(spark, run_layers(spark, "mag", read_table(spark, tables_dir, "drop_files"), tables_dir, out_dir, layers))
 
 
 def warehouse_bak(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,3 +195,17 @@ def warehouse_bak(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_mag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end master run into a fresh folder under the shared checkpoint folder."""
     return run_master(spark, tables_dir, scratch_path(spark, "warehouse-mag"))
+
+
+def warehouse_layers_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill both warehouses from the export files alone, and report rows and run time of each layer.
+
+    The wide table of contracts with ranked choices is written but not counted.
+    """
+    files, rows = read_table(spark, tables_dir, "export_files"), []
+    for folder in ("bak", "mag"):
+        out_dir = scratch_path(spark, f"layers-{folder}")
+        for run in run_layers(spark, folder, files, tables_dir, out_dir, landing=False, load_date=report.REPORT_DATE):
+            counted = sum(w.rows for w in run.writes if w.table != "mart_bak_enriched_students")
+            rows.append((folder, run.layer, "success", counted, run.seconds))
+    return spark.createDataFrame(rows, "pipeline string, layer string, status string, rows_processed bigint, duration_sec double")

@@ -23,11 +23,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from campusledger.session import path_exists
+
 LOG_SCHEMA = (
     "version bigint, table string, run string, parts array<array<string>>, replaces boolean, by array<string>, "
     "schema string, rows bigint, seconds double"
@@ -58,12 +59,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self._log_path = os.path.join(root, "log")
-        try:
+        log = []
+        if path_exists(spark, self._log_path):
             log = spark.read.schema(LOG_SCHEMA).parquet(self._log_path).orderBy("version", F.desc("replaces")).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log = []
         self._version = 0
         self._live: dict[str, dict[tuple[str, ...], list[str]]] = {}
         self._form: dict[str, tuple[tuple[str, ...], StructType]] = {}

@@ -5,9 +5,12 @@ Each job must run over the whole tables and return one row per its documented ke
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from campusledger.functions import numeric_code
 from campusledger.plans import audits, bachelor, ingest, loads, master, report
 
 JOBS = {
@@ -109,12 +112,25 @@ def test_fetch_stages_first_row_per_key(spark, odd_dir):
     assert all(r.rows_staged <= r.rows_read for r in summary)
 
 
-def test_enriched_students_pivot_matches_python(spark, odd_dir):
-    from campusledger.plans import bachelor
+@pytest.mark.parametrize("columns", [20, 3])
+def test_enriched_students_pivot_matches_python(spark, odd_dir, monkeypatch, columns):
+    monkeypatch.setattr(bachelor, "MAX_PRIORITIES", columns)
 
     star = bachelor.BachelorStar(spark, odd_dir)
     got = star.mart_enriched_students()
-    assert len(got.columns) == 18 + 5 * bachelor.MAX_PRIORITIES
+    assert len(got.columns) == 18 + 5 * columns + 1
+    choices = defaultdict(lambda: defaultdict(list))  # per unique code and priority
+    codes = {r.applicant_id: r.code for r in star.applicants.select("applicant_id", numeric_code("uniq_code").alias("code")).collect()}
+    programs = {r.program_id: r.program for r in star.programs.collect()}
+    for r in star.fact_applications().where("is_current and priority is not null").collect():
+        if codes[r.applicant_id] is not None:
+            choices[codes[r.applicant_id]][r.priority].append(programs[r.program_id])
+    rows = got.withColumn("code", numeric_code("uniq_code")).collect()
+    assert any(r.further_choices for r in rows) == (columns == 3)
+    for r in rows:
+        mine = {p: max(names) for p, names in choices[r.code].items()} if r.code is not None else {}
+        assert [r[f"prog_p{p}"] for p in range(1, columns + 1)] == [mine.get(p) for p in range(1, columns + 1)]
+        assert [(c.prio, c.prog) for c in r.further_choices] == sorted((p, name) for p, name in mine.items() if p > columns)
     cons = star.fact_contracts().where("is_current")
     apps = star.fact_applications().where("is_current")
     # every current contract appears once per matching current application (at least once)
