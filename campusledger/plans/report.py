@@ -22,7 +22,7 @@ from campusledger import functions as C
 from campusledger.operators.dedup import keep_last
 from campusledger.operators import scd2
 from campusledger.plans import master
-from campusledger.session import scratch_path
+from campusledger.session import scratch_path, stored
 from campusledger.sources.landing import read_table
 from campusledger.sources.store import TableStore
 
@@ -263,7 +263,8 @@ def daily_report(spark: SparkSession, tables_dir: str, report_date: str = REPORT
     sch = keep_last(upto(master.typed_staged_schedules(spark, tables_dir)), ["schedule_code"], columns=["reg_number", "discount_percent"])
     plan = keep_last(upto(master.typed_staged_plan(spark, tables_dir)), ["program_name"])
     crit = master.type_criteria(upto(master.staged(spark, tables_dir, "criteria"))).select("program_name", "criteria_id").distinct()
-    leaves = leaf_metrics(con, pay, sch, plan, crit)
+    # a row for each programme, which all subtotals read
+    leaves = stored(leaf_metrics(con, pay, sch, plan, crit), "leaves")
     tree = F.broadcast(classify_report_rows(spark, tables_dir))
     prev = previous_report_counts(spark, tables_dir, report_date)
     return assemble(tree, leaves, prev)
@@ -332,38 +333,75 @@ def load_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days.distinct()
 
 
-def _spread(states: DataFrame, keys: list[str], calendar: DataFrame) -> DataFrame:
-    """Repeat each daily state on every report day until the key's next state."""
-    w = Window.partitionBy(*keys).orderBy("day")
-    with_next = states.withColumn("_next", F.lead("day").over(w))
-    cal = F.broadcast(calendar)
-    cond = (F.col("report_date") >= F.col("day")) & (F.col("_next").isNull() | (F.col("report_date") < F.col("_next")))
-    return with_next.join(cal, cond, "inner").drop("_next")
+def _changes(states: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """What each new state of a key adds (``sign`` 1) and what the one before it takes away (-1), by ``report_date``."""
+    now, before = F.struct(*columns), F.lag(F.struct(*columns)).over(Window.partitionBy(key).orderBy("day"))
+    both = F.array(F.struct("now.*", F.lit(1).alias("sign")), F.when(F.col("before").isNotNull(), F.struct("before.*", F.lit(-1).alias("sign"))))
+    moves = states.select(F.col("day").alias("report_date"), now.alias("now"), before.alias("before"))
+    return moves.select("report_date", F.explode(both).alias("m")).where(F.col("m").isNotNull()).select("report_date", "m.*")
+
+
+def _daily_changes(contracts: DataFrame, payments: DataFrame, schedules: DataFrame) -> DataFrame:
+    """How much each metric of a match key rises or falls on each day.
+
+    Revenue and discounts multiply an applicant's signed contracts by the state of
+    their receipts and schedules. All are summed up to one row for each match key,
+    applicant and day with a change, and running sums over those days give both
+    factors; nobody is repeated on days without a change.
+    """
+    counts, sign = ("signed", "paid"), F.col("sign")
+    flags = _changes(contract_flags(contracts, ["code", "day"]), "code", ["match_key", "applicant_code", *counts])
+    flags = flags.groupBy("match_key", "applicant_code", "report_date").agg(*(F.sum(F.col(c) * sign).alias(c) for c in counts))
+    amount = F.coalesce("payment_amount", F.lit(0).cast("decimal(18,4)")) * sign
+    money = _changes(payments, "payment_id", ["applicant_code", "payment_amount"]).groupBy("applicant_code", "report_date").agg(
+        F.sum(amount).cast("decimal(38,4)").alias("receipts")
+    )
+    discounts = _changes(schedules, "schedule_code", ["reg_number", "discount_percent"]).where("discount_percent > 0").groupBy(
+        F.col("reg_number").alias("applicant_code"), "report_date").agg(F.sum(sign).alias("discounts"))
+    factors = money.unionByName(discounts, allowMissingColumns=True)
+    holders = flags.where("signed <> 0").select("match_key", "applicant_code").distinct()
+    events = flags.unionByName(holders.join(factors, "applicant_code"), allowMissingColumns=True)
+    events = events.groupBy("match_key", "applicant_code", "report_date").agg(
+        *(F.sum(F.coalesce(c, F.lit(0))).alias(c) for c in (*counts, "receipts", "discounts"))
+    )
+    days = Window.partitionBy("match_key", "applicant_code").orderBy("report_date")
+    so_far = lambda c: F.sum(c).over(days)
+    events = events.withColumns({
+        "revenue": (so_far("signed") * so_far("receipts")).cast("decimal(38,4)"),
+        "discounted": F.when(so_far("discounts") > 0, so_far("signed")).otherwise(0),
+    })
+    rise = lambda c: (F.col(c) - F.coalesce(F.lag(c).over(days), F.lit(0))).alias(c)
+    events = events.select("match_key", "report_date", *counts, rise("revenue"), rise("discounted"))
+    return events.groupBy("match_key", "report_date").agg(*(F.sum(c).alias(c) for c in (*counts, "revenue", "discounted")))
 
 
 def daily_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report of every load day, each over the ODS as of that day.
 
-    Each ODS table is represented by its daily states (the row a key holds from
-    a day until its next change); states are repeated over the report days they
-    cover (the calendar is bounded by the number of load days and broadcast),
-    and all days are aggregated in one job. Each day's ``signed_prev`` comes
-    from this series' own report of the previous load day.
+    Contracts, receipts and schedules count by their changes from day to day, which
+    are then summed up along the days for each programme of the template. Only the
+    template and the admission plan, both of fixed size, are repeated for every day.
+    Each day's ``signed_prev`` comes from this series' own report of the load day before.
     """
     calendar = load_days(spark, tables_dir)
-    con = _spread(master.contract_states(spark, tables_dir), ["code"], calendar)
-    pay = _spread(scd2.last_state_per_day(master.typed_staged_payments(spark, tables_dir), ["payment_id"]), ["payment_id"], calendar)
-    sch = _spread(scd2.last_state_per_day(master.type_schedules(master.staged(spark, tables_dir, "schedules")), ["schedule_code"]), ["schedule_code"], calendar)
-    plan_typed = master.type_plan(master.staged(spark, tables_dir, "plan")).where(F.col("program_name").isNotNull())
-    plan = _spread(scd2.last_state_per_day(plan_typed, ["program_name"]), ["program_name"], calendar)
-    crit_typed = master.type_criteria(master.staged(spark, tables_dir, "criteria"))
-    crit_first = crit_typed.groupBy("program_name", "criteria_id").agg(F.min("load_date").alias("day"))
-    crit = crit_first.join(F.broadcast(calendar), F.col("report_date") >= F.col("day"), "inner")
-    leaves = leaf_metrics(con, pay, sch, plan, crit, extra_keys=("report_date",))
-    tpl = classify_report_rows(spark, tables_dir)
-    tree = _template_by_day(tpl, calendar)
+    tree = _by_day(classify_report_rows(spark, tables_dir), calendar)
+    changes = _daily_changes(
+        master.contract_states(spark, tables_dir),
+        scd2.last_state_per_day(master.typed_staged_payments(spark, tables_dir), ["payment_id"]),
+        scd2.last_state_per_day(master.typed_staged_schedules(spark, tables_dir), ["schedule_code"]),
+    )
+    plan = scd2.last_state_per_day(master.typed_staged_plan(spark, tables_dir), ["program_name"])
+    plan = plan.withColumn("until", F.lead("day").over(Window.partitionBy("program_name").orderBy("day")))
+    planned = _by_day(plan, calendar).where("report_date >= day and (until is null or report_date < until)")
+    seats = planned.groupBy("report_date", C.match_key("program_name").alias("match_key")).agg(F.max("contract_seats").alias("plan_seats"))
+    keys = tree.where("level = 3").select("report_date", C.match_key("name").alias("match_key")).distinct()
+    upto = Window.partitionBy("match_key").orderBy("report_date")
+    leaves = keys.join(changes, ["report_date", "match_key"], "left").join(seats, ["report_date", "match_key"], "left").select(
+        "report_date", "match_key", "plan_seats", *(F.sum(c).over(upto).alias(c) for c in ("signed", "paid", "revenue", "discounted")),
+        *(F.lit(None).cast("bigint").alias(c) for c in ("by_loan", "by_maternity_capital")), F.lit(None).cast("int").alias("criterion"),
+    )
     no_prev = spark.createDataFrame([], "report_date date, name string, signed_prev bigint")
-    current = assemble(tree, leaves, no_prev, extra_keys=("report_date",))
+    current = stored(assemble(tree, stored(leaves, "leaves"), no_prev, extra_keys=("report_date",)), "series")
     # previous load day of every report day (calendar-sized window)
     prev_day = calendar.select(
         "report_date", F.lag("report_date").over(Window.orderBy("report_date")).alias("_prev_day")
@@ -381,14 +419,10 @@ def daily_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _template_by_day(tpl: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Template rows repeated for every report day (both tables are bounded)."""
+def _by_day(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows of a fixed-size table repeated for every report day."""
     days = calendar.agg(F.collect_list("report_date").alias("_days")).withColumn("_all", F.lit(1))
-    return (
-        tpl.withColumn("_all", F.lit(1))
-        .join(F.broadcast(days), "_all")
-        .select(F.explode("_days").alias("report_date"), *tpl.columns)
-    )
+    return rows.withColumn("_all", F.lit(1)).join(F.broadcast(days), "_all").select(F.explode("_days").alias("report_date"), *rows.columns)
 
 
 # Reference SQL (DuckDB dialect, report_history registered as a view) stating
