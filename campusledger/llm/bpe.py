@@ -20,6 +20,10 @@ LONG_TEXT = 1 << 16
 #: A letter, digit or sign before one space and a letter: there one match ends and the next begins.
 _SAFE = regex.compile(r"(?<=[!-~]) (?=[A-Za-z])")
 
+#: White space so long that the split pattern would overflow the library's stack. It is one match, but for its last
+#: character where text follows.
+_BLANK = regex.compile(r"\p{White_Space}{65536,}")
+
 
 @lru_cache(maxsize=2)
 def encoding(rank_file: str):
@@ -43,6 +47,20 @@ def stretches(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
+def encode_text(bpe, text: str) -> list[int]:
+    """The ids of a whole text, part by part."""
+    ids, start = [], 0
+    for blank in _BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        for part in stretches(text[start : blank.start()]):
+            ids += bpe.encode_ordinary(part)
+        ids += bpe._encode_single_piece(text[blank.start() : end])
+        start = end
+    for part in stretches(text[start:]):
+        ids += bpe.encode_ordinary(part)
+    return ids
+
+
 def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``ids`` of the whole text, and ``decoded``, the bytes that the ids stand for.
 
@@ -57,7 +75,7 @@ def encode_texts(docs: DataFrame, rank_file: str, id_column: str = "doc_id", tex
         for batch in batches:
             for k in range(0, batch.num_rows, 250):
                 names, texts = batch.slice(k, 250).columns
-                ids = [[i for part in stretches(x or "") for i in bpe.encode_ordinary(part)] for x in texts.to_pylist()]
+                ids = [encode_text(bpe, x or "") for x in texts.to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [names, pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode_bytes, ids), pa.binary())],
                     ["doc_id", "ids", "decoded"],

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from campusledger.llm import bpe, components, exact_dedup, near_dup, packing, quality, sharding, token_files, url_filter, vector_join, warc
@@ -97,6 +98,16 @@ def test_packing_places_every_id_once(docs, empty, tokenizer_file, expected_ids)
     assert packing.pack(empty, tokenizer_file).count() == 0
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000", " \n"])
+def test_bpe_of_very_long_white_space(monkeypatch, blank):
+    ranks = bpe.encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    for text in ("a" + blank * 1_000_000 + "b c", blank * 1_000_000, "x." + blank * 1_000_000):
+        assert ranks.decode(bpe.encode_text(ranks, text)) == text
+    monkeypatch.setattr(bpe, "_BLANK", regex.compile(r"\p{White_Space}{3,}"))  # short enough for the library
+    for text in ("a" + blank * 9 + "b c", blank * 5 + "b", "a" + blank * 7, f"it's {blank * 4}{blank * 3}12 {blank * 3}"):
+        assert bpe.encode_text(ranks, text) == ranks.encode_ordinary(text)
+
+
 def test_bpe_decodes_to_the_same_bytes(docs):
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
