@@ -4,19 +4,14 @@ The similarity is the Ratcliff-Obershelp ratio of Python's ``difflib``
 (``2*M / (|a| + |b|)``, M = characters in matching blocks found by recursively
 taking the leftmost longest common block; case-sensitive, candidate first).
 
-Only *distinct* values are scored. Candidate pairs for a cutoff ``c`` are
-generated without comparing all pairs, with two lossless filters:
-
-* length: ``2*min(la, lb) >= c*(la + lb)`` (M can not exceed the shorter string);
-* prefix filter on character tokens: M is at most the multiset intersection of
-  the two strings' characters. Each string becomes the set of tokens
-  ``(char, k-th occurrence)``; tokens are ordered globally by rarity and every
-  string keeps its first ``L - t + 1`` tokens, where ``t`` is the smallest
-  overlap any admissible partner needs. Two strings that can reach the cutoff
-  share at least one prefix token, so candidate pairs come from an equi-join on
-  rare tokens.
-
-Scores of the surviving pairs are computed in an Arrow-batched pandas UDF.
+Only *distinct* values are scored, and pairs that can reach a cutoff ``c`` are found
+without comparing all. Two strings of ``la <= lb`` characters then share at least
+``m = c * (la + lb) / 2`` characters in order, so at most ``la + lb - 2 * m`` edits lie
+between them. Cut the shorter one into one segment more than that, and an edit misses
+one of them: it occurs in the longer string unchanged, and at most ``la - m`` places
+further left or ``lb - m`` further right. So an equi-join on lengths, segment number and
+segment finds every pair, and few others; of these, those with too great an edit
+distance are dropped before the rest are scored in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
@@ -26,7 +21,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,13 +78,6 @@ def _bounds(cutoff: float) -> tuple[int, int]:
     return frac.numerator, frac.denominator
 
 
-def _prefix_len(length: Column, num: int, den: int) -> Column:
-    # smallest admissible partner length, then the smallest required overlap
-    lb_min = F.floor((length * num + (2 * den - num) - 1) / (2 * den - num))
-    t_min = F.floor((F.lit(num) * (length + lb_min) + 2 * den - 1) / (2 * den))
-    return F.greatest(length - t_min + 1, F.lit(1))
-
-
 def candidate_pairs(values: DataFrame, col: str, cutoff: float) -> DataFrame:
     """Pairs (value, candidate) of distinct strings that may reach ``cutoff``.
 
@@ -97,24 +85,30 @@ def candidate_pairs(values: DataFrame, col: str, cutoff: float) -> DataFrame:
     row per distinct string in ``col``.
     """
     num, den = _bounds(cutoff)
-    v = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull() & (F.length("v") > 0))
-    chars = v.select("v", F.posexplode(F.split("v", "(?!$)")).alias("pos", "ch"))
-    occ = Window.partitionBy("v", "ch").orderBy("pos")
-    tokens = chars.select("v", F.concat_ws("#", "ch", F.row_number().over(occ).cast("string")).alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count("*").alias("tf"))
-    ranked = tokens.join(freq, "tok")
-    rank = Window.partitionBy("v").orderBy("tf", "tok")
-    prefix = (
-        ranked.withColumn("_r", F.row_number().over(rank))
-        .withColumn("_len", F.length("v"))
-        .where(F.col("_r") <= _prefix_len(F.col("_len"), num, den))
-        .select("v", "tok", "_len")
-    )
-    left = prefix.select(F.col("v").alias("value"), "tok", F.col("_len").alias("lv"))
-    right = prefix.select(F.col("v").alias("candidate"), "tok", F.col("_len").alias("lc"))
-    pairs = left.join(right, "tok").where(F.col("value") != F.col("candidate"))
-    pairs = pairs.where(F.least("lv", "lc") * (2 * den) >= (F.col("lv") + F.col("lc")) * num)
-    return pairs.select("value", "candidate").distinct()
+    names = values.select(F.col(col).alias("name")).where(F.length(col) > 0).withColumn("size", F.length("name"))
+    # characters in common, and each segment of the shorter name, for each pair of lengths
+    common = f"({num} * (la + lb) + {2 * den - 1}) div {2 * den}"
+    segment = ["*", "i * la div segments as start", "(i + 1) * la div segments - i * la div segments as width"]
+
+    def segments(lengths: str) -> DataFrame:
+        rows = names.selectExpr("name", "size", f"explode({lengths}) as other").selectExpr(
+            "name", "least(size, other) as la", "greatest(size, other) as lb"
+        )
+        rows = rows.selectExpr("*", f"{common} as m").selectExpr("*", "la + lb - 2 * m + 1 as segments")
+        return rows.selectExpr("*", "explode(sequence(0, segments - 1)) as i").selectExpr(*segment)
+
+    short = segments(f"sequence(size, size * {2 * den - num} div {num})")
+    long = segments(f"sequence((size * {num} + {2 * den - num - 1}) div {2 * den - num}, size)")
+    places = "sequence(greatest(0, start - la + m), least(start + lb - m, lb - width))"
+    short = short.selectExpr("name as a", "la", "lb", "i", "substring(name, int(start + 1), int(width)) as piece")
+    long = long.selectExpr("*", f"explode({places}) as at").selectExpr(
+        "name as b", "la", "lb", "i", "substring(name, int(at + 1), int(width)) as piece"
+    ).distinct()
+    pairs = short.join(long, ["la", "lb", "i", "piece"]).where("a <> b").select("a", "b", (F.col("la") + F.col("lb")).alias("sum")).distinct()
+    edits = F.col("sum") - 2 * F.floor((num * F.col("sum") + 2 * den - 1) / (2 * den))
+    near = pairs.where(F.levenshtein("a", "b") <= edits)
+    both = F.array(F.struct(F.col("a").alias("value"), F.col("b").alias("candidate")), F.struct(F.col("b").alias("value"), F.col("a").alias("candidate")))
+    return near.select(F.inline(both)).distinct()
 
 
 def canonicalize(counts: DataFrame, value_col: str = "value", count_col: str = "rows", cutoff: float = 0.88) -> DataFrame:
