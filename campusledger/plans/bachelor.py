@@ -67,24 +67,26 @@ def _staged(spark: SparkSession, tables_dir: str, table: str, raw_key: str) -> D
     return insert_if_absent(df, [raw_key])
 
 
-@stored_as("ods_bak_applications", lineage=True)
-def ods_applications(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
-    st = _staged(spark, tables_dir, "bak_applications", "id")
-    typed = st.select(
+def type_applications(rows: DataFrame) -> DataFrame:
+    """Typed application rows that have an id."""
+    return rows.select(
         C.normalize_application_id("id").alias("app_id"),
         _t("full_name"), _t("code_applicant", 50), _t("city", 100), _t("specialization"), _t("program"),
         C.whole_int("priority").alias("priority"),
         _t("reg_number", 50), _t("uniq_code"), _t("sspvo_status"),
         *LINEAGE,
     ).where(F.col("app_id").isNotNull())
-    out = keep_first(typed, ["app_id"])
+
+
+@stored_as("ods_bak_applications", lineage=True)
+def ods_applications(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
+    out = keep_first(type_applications(_staged(spark, tables_dir, "bak_applications", "id")), ["app_id"])
     return out if with_lineage else out.drop(*LINEAGE)
 
 
-@stored_as("ods_bak_scores", lineage=True)
-def ods_scores(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
-    st = _staged(spark, tables_dir, "bak_scores", "nomer")
-    typed = st.select(
+def type_scores(rows: DataFrame) -> DataFrame:
+    """Typed exam rows that have a record number."""
+    return rows.select(
         _t("nomer", 50), _t("full_name"), _t("code_applicant", 50), _t("city", 100), _t("specialization"),
         _t("program"),
         C.whole_int("priority").alias("priority"),
@@ -93,7 +95,11 @@ def ods_scores(spark: SparkSession, tables_dir: str, with_lineage: bool = False)
         *[C.locale_decimal(r, 10, 4, unicode_spaces=True).alias(r) for r in RANKS],
         *LINEAGE,
     ).where(F.col("nomer").isNotNull())
-    out = keep_first(typed, ["nomer"])
+
+
+@stored_as("ods_bak_scores", lineage=True)
+def ods_scores(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
+    out = keep_first(type_scores(_staged(spark, tables_dir, "bak_scores", "nomer")), ["nomer"])
     return out if with_lineage else out.drop(*LINEAGE)
 
 
@@ -109,10 +115,9 @@ CONTRACT_COLUMNS = (
 )
 
 
-@stored_as("ods_bak_contracts", lineage=True)
-def ods_contracts(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
-    st = _staged(spark, tables_dir, "bak_contracts", "dogovor")
-    typed = st.select(
+def type_contracts(rows: DataFrame) -> DataFrame:
+    """Typed contract rows that have a number; :func:`complete_contracts` does the rest for those that are kept."""
+    return rows.select(
         _t("dogovor", 50), "contract_date", _t("full_name"), _t("code_applicant", 50), _t("uniq_code"),
         _t("city", 100), _t("specialization"), _t("program"),
         C.normalize_application_id("id_application").alias("id_application"),
@@ -123,16 +128,25 @@ def ods_contracts(spark: SparkSession, tables_dir: str, with_lineage: bool = Fal
         C.locale_decimal("total", 14, 2, unicode_spaces=True).alias("total"),
         *LINEAGE,
     ).where(F.col("dogovor").isNotNull())
-    first = keep_first(typed, ["dogovor"])
+
+
+def complete_contracts(contracts: DataFrame) -> DataFrame:
+    """Dates parsed or imputed, and payment statuses snapped to the known ones."""
     parsed = C.free_form_date("contract_date")
-    dated = first.withColumn("date_imputed", parsed.isNull()).withColumn(
+    dated = contracts.withColumn("date_imputed", parsed.isNull()).withColumn(
         "contract_date", F.coalesce(parsed, C.imputed_day("dogovor", IMPUTE_START, IMPUTE_DAYS))
     )
     statuses = status_snapping(
         dated.select(F.col("payment_status").alias("cleansed")).where(F.col("cleansed").isNotNull()).distinct()
     ).select(F.col("cleansed").alias("_st"), F.col("snapped").alias("_snapped"))
     snapped = join_checked(dated, statuses, F.col("payment_status") == F.col("_st"), "left")
-    out = snapped.withColumn("payment_status", F.col("_snapped")).select(*CONTRACT_COLUMNS, *LINEAGE)
+    return snapped.withColumn("payment_status", F.col("_snapped")).drop("_st", "_snapped")
+
+
+@stored_as("ods_bak_contracts", lineage=True)
+def ods_contracts(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -> DataFrame:
+    first = keep_first(type_contracts(_staged(spark, tables_dir, "bak_contracts", "dogovor")), ["dogovor"])
+    out = complete_contracts(first).select(*CONTRACT_COLUMNS, *LINEAGE)
     return out if with_lineage else out.drop(*LINEAGE)
 
 
