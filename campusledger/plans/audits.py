@@ -182,6 +182,7 @@ def _orphans(relation: str, child: DataFrame, key: str, parent: DataFrame, paren
     )
 
 
+@master.typing_once("contracts", "schedules", "payments")
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan references of the master warehouse; NULL references pass."""
     apps = master.dim_applicants(spark, tables_dir)
@@ -213,6 +214,7 @@ def _layer_counts(name: str, layer: str, df: DataFrame, keys: list[str], version
     )
 
 
+@master.typing_once("contracts", "schedules", "payments")
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row, key and version counts of every staging, ODS and DDS table of the master warehouse."""
     s, d = spark, tables_dir

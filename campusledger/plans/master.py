@@ -14,6 +14,9 @@ Every ``*_job(spark, tables_dir)`` function returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ from campusledger import functions as C
 from campusledger.operators import scd2
 from campusledger.operators.dedup import SOURCE_ORDER, insert_if_absent, keep_first, keep_last, union_sources
 from campusledger.operators.keys import sequential_ids
-from campusledger.sources.landing import read_table, stored_as
+from campusledger.session import stored
+from campusledger.sources.landing import Computed, StoredTables, read_table, stored_as
 
 LINEAGE = list(SOURCE_ORDER)
 
@@ -138,16 +142,19 @@ def staged(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     return insert_if_absent(read_table(spark, tables_dir, f"mag_{entity}"), keys)
 
 
+@stored_as("typed_mag_contracts")
 @stored_as("ods_mag_contracts", only_load=True)
 def typed_staged_contracts(spark, tables_dir) -> DataFrame:
     return type_contracts(staged(spark, tables_dir, "contracts")).where(F.col("code").isNotNull())
 
 
+@stored_as("typed_mag_schedules")
 @stored_as("ods_mag_schedules", only_load=True)
 def typed_staged_schedules(spark, tables_dir) -> DataFrame:
     return type_schedules(staged(spark, tables_dir, "schedules"))
 
 
+@stored_as("typed_mag_payments")
 @stored_as("ods_mag_payments", only_load=True)
 def typed_staged_payments(spark, tables_dir) -> DataFrame:
     return type_payments(staged(spark, tables_dir, "payments")).where(F.col("payment_id").isNotNull())
@@ -190,6 +197,33 @@ def ods_plan(spark: SparkSession, tables_dir: str, with_lineage: bool = False) -
     return out if with_lineage else out.drop(*LINEAGE)
 
 
+# Contract columns that dimensions, facts and marts use; the rest, long comments included, is not kept for them.
+STAR_CONTRACT_COLUMNS = (
+    "code", "applicant_code", "applicant_name", "email", "specialization", "program_name", "faculty", "application_id", "contract_date",
+    "has_files", "is_active", "payment_status", "discount_percent", "semester_cost", "total_sum", *LINEAGE,
+)
+
+
+def typing_once(*entities: str) -> Callable:
+    """Mark a job whose parts all start from the typed rows of some entities: these are then typed once and stored."""
+
+    def mark(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(job)
+        def with_typed_rows(spark: SparkSession, tables_dir: str | StoredTables) -> DataFrame:
+            if isinstance(tables_dir, StoredTables):
+                return job(spark, tables_dir)
+            jobs = {"contracts": typed_staged_contracts, "schedules": typed_staged_schedules, "payments": typed_staged_payments}
+            typed = {e: jobs[e](spark, tables_dir) for e in entities}
+            if "contracts" in typed:
+                typed["contracts"] = typed["contracts"].select(*STAR_CONTRACT_COLUMNS)
+            held = {f"typed_mag_{e}": stored(rows, f"typed-{e}") for e, rows in typed.items()}
+            return job(spark, StoredTables(tables_dir, Computed(held), frozenset(held)))
+
+        return with_typed_rows
+
+    return mark
+
+
 def rejected_payment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged receipt rows whose payment id does not parse (rejected from ODS)."""
     return type_payments(staged(spark, tables_dir, "payments")).where(F.col("payment_id").isNull())
@@ -336,6 +370,7 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 
+@typing_once("contracts")
 def mart_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = fact_contracts(spark, tables_dir).where("is_current")
     apps = dim_applicants(spark, tables_dir).select("applicant_code", "full_name", "email")
@@ -351,6 +386,7 @@ def mart_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@typing_once("contracts", "payments")
 def mart_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     pay = fact_payments(spark, tables_dir).where("is_current")
     apps = dim_applicants(spark, tables_dir).select("applicant_code", "full_name")
@@ -375,6 +411,7 @@ def mart_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@typing_once("contracts")
 def mart_admission_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = fact_contracts(spark, tables_dir).where("is_current")
     progs = dim_programs(spark, tables_dir).select(
@@ -400,6 +437,7 @@ def mart_admission_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@typing_once("contracts")
 def mart_contract_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = fact_contracts(spark, tables_dir)
     apps = dim_applicants(spark, tables_dir).select("applicant_code", "full_name")
@@ -429,6 +467,7 @@ def _current_payments_by_applicant(spark, tables_dir) -> DataFrame:
     )
 
 
+@typing_once("contracts", "schedules", "payments")
 def mart_schedule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current schedule, the applicant's current receipts (pre-aggregated per applicant)."""
     sched = fact_schedules(spark, tables_dir).where("is_current")
@@ -444,6 +483,7 @@ def mart_schedule_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@typing_once("contracts", "payments")
 def mart_applicant_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per applicant: contract versions, receipts, programme list and total paid.
 

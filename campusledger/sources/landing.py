@@ -25,6 +25,16 @@ BACHELOR_TABLES = ("bak_applications", "bak_scores", "bak_contracts", "bak_crite
 MASTER_TABLES = ("mag_contracts", "mag_schedules", "mag_payments", "mag_criteria", "mag_plan")
 
 
+@dataclass(frozen=True)
+class Computed:
+    """Tables that a job has computed for the jobs it calls."""
+
+    tables: dict[str, DataFrame]
+
+    def read(self, table: str) -> DataFrame:
+        return self.tables[table]
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """A folder of tables, and the committed tables of a store that jobs may read.
@@ -35,7 +45,7 @@ class StoredTables:
     """
 
     base: str
-    store: TableStore
+    store: TableStore | Computed
     visible: frozenset[str] = frozenset()
     landing: bool = True
 
