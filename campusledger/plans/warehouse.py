@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campusledger.operators.keys import remembered_ids
 from campusledger.plans import bachelor, fetch, master, report
