@@ -26,30 +26,37 @@ from campusledger.session import checkpoint_root, path_exists
 _SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def unused_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` starts with: names behind them are free."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))
+
+
 def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1, 2, ... following ``order`` (which must be a total order)."""
     spark = df.sparkSession
     checkpoint_root(spark)
+    own = unused_prefix(df)
+    mid, part, pos, cnt, off = (f"{own}{name}" for name in ("mid", "part", "pos", "cnt", "off"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn(mid, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", _SHIFT)).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _SHIFT) + 1
+    ranged = ranged.withColumn(part, F.shiftright(mid, _SHIFT)).withColumn(
+        pos, F.col(mid) - F.shiftleft(F.col(part), _SHIFT) + 1
     )
-    counts = ranged.groupBy("_part").agg(F.max("_pos").alias("_cnt"))
+    counts = ranged.groupBy(part).agg(F.max(pos).alias(cnt))
     offsets = counts.select(
-        "_part",
+        part,
         F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+            F.sum(cnt).over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias(off),
     )
     # offsets has one row per partition: a bounded, tiny broadcast.
-    return ranged.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_off") + F.col("_pos")).cast("bigint").alias(id_col)
+    return ranged.join(F.broadcast(offsets), part).select(
+        *df.columns, (F.col(off) + F.col(pos)).cast("bigint").alias(id_col)
     )
 
 
@@ -66,26 +73,28 @@ def numbered_within(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    own = unused_prefix(df)
+    mid, part, pos, cnt, off, first = (f"{own}{name}" for name in ("mid", "part", "pos", "cnt", "off", "first"))
     group, order = list(group), list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn(mid, F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    ranged = ranged.withColumn("_part", F.shiftright("_mid", _SHIFT)).withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _SHIFT)
+    ranged = ranged.withColumn(part, F.shiftright(mid, _SHIFT)).withColumn(
+        pos, F.col(mid) - F.shiftleft(F.col(part), _SHIFT)
     )
-    counts = ranged.groupBy("_part", *group).agg(F.min("_pos").alias("_first"), F.count("*").alias("_cnt"))
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(part, *group).agg(F.min(pos).alias(first), F.count("*").alias(cnt))
+    before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_part", *group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off")
+        part, *group, first, F.coalesce(F.sum(cnt).over(before), F.lit(0)).alias(off)
     )
     # group values are never NULL here (callers number routed rows), so an equi-join on them is exact
-    joined = ranged.join(offsets, ["_part", *group])
+    joined = ranged.join(offsets, [part, *group])
     return joined.select(
-        *df.columns, (F.col("_off") + F.col("_pos") - F.col("_first") + 1).cast(id_type).alias(id_col)
+        *df.columns, (F.col(off) + F.col(pos) - F.col(first) + 1).cast(id_type).alias(id_col)
     )
 
 
