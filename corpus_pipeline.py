@@ -19,15 +19,24 @@ from campusledger.session import stored
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _marked(docs: DataFrame, mark: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents that meet a condition on columns that ``mark`` adds.
+
+    Their own columns keep their values, also under names that ``mark`` uses.
+    """
+    own = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    return mark(docs.withColumnsRenamed(own)).where(condition).select(*(F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality model, fitted on the folder's labels, scores below 0.7."""
     model = queries.quality_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score_quality(docs, model).where(F.col("score") >= queries.GOOD).select(*docs.columns)
+    return _marked(docs, lambda rows: quality.score_quality(rows, model), f"score >= {queries.GOOD}")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts keep the one with the smallest id."""
-    return exact_dedup.mark_copies(docs).where("kept").select(*docs.columns)
+    return _marked(docs, exact_dedup.mark_copies, "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
