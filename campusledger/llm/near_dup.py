@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from campusledger.llm.components import components
 from campusledger.session import ship_package, stored
 
-#: Coordinates of a signature, and how many of them two documents must share to be compared. Of documents that are
-#: similar by 0.85 about two pairs in a million share fewer.
-COORDINATES, MATCHES = 64, 40
+#: Coordinates of a signature, and how many of them two documents must share at most to be compared. Of documents that
+#: are similar by 0.85 about two pairs in a million share fewer.
+COORDINATES, MOST_MATCHES = 64, 40
+
+#: Share of pairs just similar enough that may have fewer equal coordinates than :func:`matches_for` asks for.
+MISSED = 0.0005
 
 #: Cells over which a set's shingles are spread. Where one set has an odd number in a cell and another an even one,
 #: the two differ by a shingle at least.
@@ -31,6 +35,16 @@ _BY_PLACE = _random.integers(0, 1 << 63, 1024, np.uint64) * np.uint64(2) + np.ui
 _FLIP, _FACTOR = _random.integers(0, 1 << 31, (2, COORDINATES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def matches_for(percent: int) -> int:
+    """How many coordinates two documents must share to be compared, if ``percent`` % of their shingles link them."""
+    equal, missed = percent / 100, 0.0
+    for fewer in range(MOST_MATCHES):
+        missed += comb(COORDINATES, fewer) * equal**fewer * (1 - equal) ** (COORDINATES - fewer)
+        if missed > MISSED:
+            return max(1, fewer)
+    return MOST_MATCHES
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread each 64-bit number over all its bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -113,9 +127,9 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
 
     1. Equal sets are found by a hash of the set, and one of them goes on.
     2. Every coordinate-value pair of a signature is a posting. Pairs that only
-       one document has cannot match, so documents with fewer than MATCHES shared
-       ones drop out. Two documents with MATCHES equal coordinates meet in the
-       rarest COORDINATES - MATCHES + 1 pairs of each, and only those are posted;
+       one document has cannot match, so documents with fewer than ``matches`` shared
+       ones drop out. Two documents with ``matches`` equal coordinates meet in the
+       rarest COORDINATES - ``matches`` + 1 pairs of each, and only those are posted;
        what very many documents have in common is skipped. Shingles that only one
        document has bound what it can share, and rule out most edited copies.
     3. Each posting list is first compared with one of its documents only, another
@@ -125,6 +139,7 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
     4. Pairs with enough equal coordinates are confirmed on the whole sets.
     """
     ship_package(docs.sparkSession)
+    matches = matches_for(percent)
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +166,7 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
     shared = postings.join(postings.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1"), "pair")
     pairs = F.sort_array(F.collect_list(F.struct("n", "pair")))["pair"]
     members = stored(
-        shared.groupBy("rep").agg(pairs.alias("pairs")).where(F.size("pairs") >= MATCHES), "members"
+        shared.groupBy("rep").agg(pairs.alias("pairs")).where(F.size("pairs") >= matches), "members"
     )  # at most COORDINATES pairs a row
     ids = members.select(F.col("rep").alias("doc_id")).distinct()
     if ids.count() <= _FEW_IDS:
@@ -176,14 +191,14 @@ def mark_near_copies(docs: DataFrame, percent: int = 80, id_column: str = "doc_i
     known = known.select("rep", "odd", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
     posted = stored(
         members.join(known.where(F.col("common") * 100 >= F.col("size") * percent), "rep").select(
-            "rep", "odd", "size", "common", F.explode(F.slice("pairs", 1, F.size("pairs") - MATCHES + 1)).alias("pair")
+            "rep", "odd", "size", "common", F.explode(F.slice("pairs", 1, F.size("pairs") - matches + 1)).alias("pair")
         ),
         "posted",
     )
 
     def matching(pairs: DataFrame) -> DataFrame:
         a, b = (members.select(F.col("rep").alias(x), F.col("pairs").alias(f"pairs_{x}")) for x in "ab")
-        return pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("pairs_a", "pairs_b")) >= MATCHES).select("a", "b")
+        return pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("pairs_a", "pairs_b")) >= matches).select("a", "b")
 
     hubs = posted.groupBy("pair").agg(F.min_by("rep", F.xxhash64("rep", "pair")).alias("hub"))
     stars = posted.join(hubs, "pair").where("rep != hub").select(F.greatest("rep", "hub").alias("a"), F.least("rep", "hub").alias("b"))

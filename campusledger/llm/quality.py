@@ -19,6 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusledger.operators.keys import unused_prefix
 from campusledger.session import stored
 
 #: Labelled documents that a model is fitted on, at most.
@@ -138,7 +139,8 @@ def score_quality(docs: DataFrame, model: RuleModel, text_column: str = "text")
     The statistics pass through a generator of one row. Spark would otherwise move a filter on the score below them,
     and compute each statistic anew for every condition that uses it.
     """
-    statistics = {f"_{n}": c for n, c in text_statistics(F.col(text_column)).items()}
-    renamed = RuleModel(model.bias, [(w, tuple(c._replace(statistic=f"_{c.statistic}") for c in r)) for w, r in model.rules])
-    measured = docs.withColumns(statistics).withColumn("_measured", F.explode(F.array(F.struct(*statistics)))).drop(*statistics)
-    return measured.select(*docs.columns, "_measured.*").withColumn("score", renamed.score()).drop(*statistics)
+    own = unused_prefix(docs)
+    statistics = {f"{own}{n}": c for n, c in text_statistics(F.col(text_column)).items()}
+    renamed = RuleModel(model.bias, [(w, tuple(c._replace(statistic=f"{own}{c.statistic}") for c in r)) for w, r in model.rules])
+    measured = docs.withColumns(statistics).withColumn(f"{own}measured", F.explode(F.array(F.struct(*statistics)))).drop(*statistics)
+    return measured.select(*docs.columns, f"{own}measured.*").withColumn("score", renamed.score()).drop(*statistics)

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusledger.operators.keys import unused_prefix
 from campusledger.session import ship_package
 
 #: One of these rejects a url.
@@ -54,21 +55,37 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
 
 
+def read_terms(terms: DataFrame, most: int = 1_000_000) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Strict and soft terms from a table with the columns ``term`` and ``strict`` (boolean, null as false).
+
+    Null and empty terms are left out. They are sent to every executor, so more than ``most`` are an error.
+    """
+    rows = terms.where("term != ''").groupBy(F.lower("term").alias("term")).agg(F.max(F.coalesce("strict", F.lit(False))).alias("strict"))
+    found = rows.limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"the vocabulary has over {most:,} terms")
+    return tuple(r.term for r in found if r.strict), tuple(r.term for r in found if not r.strict)
+
+
 @lru_cache(maxsize=4)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
+def automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
+    """Finds all terms in one pass over a text; None if there are none."""
     import ahocorasick
 
-    automaton = ahocorasick.Automaton()
-    for term in {*soft, *strict}:
-        automaton.add_word(term, (term, term in strict))
-    automaton.make_automaton()
-    return automaton
+    if not strict and not soft:
+        return None
+    terms = ahocorasick.Automaton()
+    for is_strict, some in ((False, soft), (True, strict)):  # a term of both kinds is strict
+        for term in some:
+            terms.add_word(term, (term, is_strict))
+    terms.make_automaton()
+    return terms
 
 
-def rejected(text: str, strict: tuple[str, ...], soft: tuple[str, ...], soft_limit: int) -> bool:
+def rejected(text: str, terms, soft_limit: int) -> bool:
     """Whether a text holds a strict term or ``soft_limit`` different soft ones, each with no letter or digit beside it."""
     text, found = text.lower(), set()
-    for last, (term, is_strict) in _automaton(strict, soft).iter(text) if strict or soft else ():
+    for last, (term, is_strict) in terms.iter(text) if terms else ():
         first = last - len(term) + 1
         if (first and text[first - 1].isalnum()) or text[last + 1 : last + 2].isalnum():
             continue
@@ -91,14 +108,17 @@ def judge_urls(
     Of the rules that fit, the one with the longest host and path decides; ``rule``
     names it. Where none fits, the vocabulary judges host and path, and ``rule``
     is null. Null and malformed urls have nothing to find and are allowed.
-    Columns of these names in ``pages`` are replaced.
+    Columns of these names in ``pages`` are replaced. A vocabulary of your own
+    comes from :func:`read_terms`.
     """
     ship_package(pages.sparkSession)
     strict, soft = tuple(t.lower() for t in strict), tuple(t.lower() for t in soft)
     url = F.col(url_column)
     # the url column itself may have one of the new names
-    judged = pages.withColumns({"_host": url_host(url), "_path": url_path(url)}).drop("host", "path", "rule", "verdict")
-    host, path = F.col("_host"), F.col("_path")
+    own = unused_prefix(pages)
+    found = {f"{own}host": url_host(url), f"{own}path": url_path(url)}
+    judged = pages.withColumns(found).drop("host", "path", "rule", "verdict")
+    host, path = map(F.col, found)
     rule = decided = None
     for r in sorted(rules, key=lambda r: len(r.host + r.path), reverse=True):
         fits = ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
@@ -108,11 +128,12 @@ def judge_urls(
 
     @F.pandas_udf("string")
     def vocabulary(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: "block" if rejected(text, strict, soft, soft_limit) else "allow")
+        terms = automaton(strict, soft)
+        return texts.map(lambda text: "block" if rejected(text, terms, soft_limit) else "allow")
 
     return judged.withColumns(
         {
             "rule": F.lit(None).cast("string") if rule is None else rule,
             "verdict": F.coalesce(F.lit(None) if decided is None else decided, vocabulary(F.concat(host, path))),
         }
-    ).withColumnsRenamed({"_host": "host", "_path": "path"})
+    ).withColumnsRenamed(dict(zip(found, ("host", "path"))))

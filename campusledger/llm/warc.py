@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from campusledger.session import ship_package, stored
 
 MAGIC, BLANK = "WARC/1.1\r\n", "\r\n\r\n"
+#: What a revisit record says about its payload: it equals that of the record referred to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8" + BLANK
 
 
@@ -59,7 +61,7 @@ def write_archives(
         F.lit(MAGIC + "WARC-Type: "),
         F.when(again, "revisit").otherwise("response"),
         F.concat(F.lit("\r\nWARC-Record-ID: <urn:page:"), "page_id", F.lit(">\r\nWARC-Target-URI: "), "url"),
-        F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), "refers_to", F.lit(">")), F.lit("")),
+        F.coalesce(F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), "refers_to", F.lit(">")), F.lit("")),
         F.concat(F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("\r\nWARC-Payload-Digest: sha1:"), base32_sha1(F.col("payload").cast("binary"))),
         F.concat(F.lit("\r\nX-Payload-Length: "), size),

@@ -178,6 +178,18 @@ def test_near_copies_match_brute_force(spark, empty):
     assert near_dup.mark_near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 70])
+def test_less_similar_texts_are_linked(spark, percent):
+    """Pairs just above the limit, each of texts that share nothing with the others."""
+    rows, words = [], 300
+    for k in range(0, 300, 2):
+        base = [f"w{k}x{n}" for n in range(words)]
+        same = round(2 * (words - 4) * (percent + 1) / (100 + percent + 1)) + 5  # words of the common beginning
+        rows += [(k, " ".join(base)), (k + 1, " ".join(base[:same] + [f"v{k}x{n}" for n in range(words - same)]))]
+    found = near_dup.mark_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), percent=percent)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "BLOCK", 40)  # several pivots and blocks
     rng = np.random.default_rng(3)
@@ -219,6 +231,14 @@ def test_archives_follow_declared_lengths(spark, tmp_path):
             assert (records[k].record_type, records[k].refers_to) == (("response", None) if k == last else ("revisit", f"urn:page:{last}"))
 
 
+def test_revisits_name_their_profile(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "x"), (2, "http://b/", "x")], "page_id bigint, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "w"))
+    heads = [r.value for r in spark.read.option("lineSep", warc.MAGIC).text(str(tmp_path / "w")).collect() if r.value]
+    assert len(heads) == 2
+    assert all(("WARC-Type: revisit" in head) == (f"\r\nWARC-Profile: {warc.SAME_PAYLOAD}\r\n" in head) for head in heads)
+
+
 def test_urls(spark):
     expected = {
         None: ("", "", None, "allow"),
@@ -236,6 +256,42 @@ def test_urls(spark):
         assert (r.host, r.path, r.rule, r.verdict) == expected[r.url]
 
 
+def test_url_terms_of_a_table(spark):
+    rows = [("Casino", True), ("casino", None), ("odds", False), ("tips", None), ("", True), (None, True)] + [(f"term{k}", None) for k in range(5000)]
+    strict, soft = url_filter.read_terms(spark.createDataFrame(rows, "term string, strict boolean"))
+    assert strict == ("casino",) and len(soft) == 5002
+    urls = {"http://casino.a": "block", "http://odds.a": "allow", "http://odds.a/tips": "block", "http://a/term7-term4999": "block"}
+    pages = spark.createDataFrame([(u, "h", "p") for u in urls], "url string, _host string, __path string")
+    judged = url_filter.judge_urls(pages, rules=(), strict=strict, soft=soft).collect()
+    assert {r.url: r.verdict for r in judged} == urls and {(r["_host"], r["__path"]) for r in judged} == {("h", "p")}
+    with pytest.raises(ValueError):
+        url_filter.read_terms(spark.createDataFrame(rows, "term string, strict boolean"), most=100)
+
+
+def test_columns_named_like_helpers_keep_their_values(spark):
+    rows = spark.createDataFrame([(k, prose(k, 9), "own", "own", "own") for k in range(20)], "doc_id int, text string, _part string, _digits string, _measured string")
+    model = quality.RuleModel(0.5, [(1.0, (quality.Condition("digits", False, 0.5),))])
+    for found in (sharding.assign_shards(rows, 3), quality.score_quality(rows, model)):
+        assert found.columns[:5] == rows.columns
+        assert {(r["_part"], r["_digits"], r["_measured"]) for r in found.collect()} == {("own",) * 3} and found.count() == 20
+
+
+def scalar_jump_hash(key: int, shards: int) -> int:
+    """Jump consistent hash as published, for one key."""
+    at, draw = -1, 0
+    while draw < shards:
+        at = draw
+        key = (key * 2862933555777941757 + 1) % (1 << 64)
+        draw = int((at + 1) * ((1 << 31) / ((key >> 33) + 1)))
+    return at
+
+
+def test_shards_equal_the_scalar_hash():
+    keys = np.random.default_rng(5).integers(0, 1 << 64, 3000, np.uint64)
+    for shards in (1, 2, 8, 1000):
+        assert sharding.jump_shards(keys, shards).tolist() == [scalar_jump_hash(int(k), shards) for k in keys]
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     table = spark.range(5000).withColumn("shard", F.lit("old"))
     rows = sharding.assign_shards(table, 8, key="id").collect()
