@@ -210,6 +210,21 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
         assert (r.n_links, r.component_id) == (near[r.vec_id].sum(), component[r.vec_id])
 
 
+def test_comparing_vectors_shuffles_no_copies_of_them(spark, monkeypatch):
+    plans, stored = {}, vector_join.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(vector_join, "BLOCK", 10)
+    monkeypatch.setattr(vector_join, "stored", noted)
+    rows = [(k, np.random.default_rng(k // 2).normal(size=8).tolist()) for k in range(60)]
+    found = vector_join.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sum(r.kept for r in found) <= 30
+    assert "hashpartitioning" not in plans["near"]
+
+
 def test_archives_follow_declared_lengths(spark, tmp_path):
     fake = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     html = {1: None, 2: "", 3: "<p>é</p>", 4: f"x{fake}y{fake}", 5: "WARC/1.1\r\n", 6: "<p>é</p>", 7: fake, 8: "z" * 200_000, 9: "\r\n\r\n"}
