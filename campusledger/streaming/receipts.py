@@ -5,14 +5,14 @@ their load day. Every row upserts its payment: the row that is last in source
 order ``(load_date, file_mtime, source_file, line_no)`` wins and overwrites all
 columns, NULLs included.
 
-The newest row per payment id is kept by a streaming aggregation
-(``max_by`` over the source order) whose state lives in the checkpoint; each
-micro-batch emits the payments it changed (update mode) into its own
+Each micro-batch writes the newest row of every payment it holds into its own
 ``batch=<id>`` folder of a change log, and rows without a usable payment id go
 to a reject folder the same way. A re-run micro-batch overwrites its own folder
-and a replayed file cannot move a payment backwards (the source order decides),
-so restarts and replays give the same table. :func:`current_receipts` reads the
-table: the newest change per payment id.
+and a late or replayed row cannot move a payment backwards (the source order
+decides), so restarts and replays give the same table. :func:`current_receipts`
+reads the table: the newest change per payment id. The stream itself keeps no
+rows between batches, so a batch costs what its own rows do, however many
+payments there are.
 """
 
 from __future__ import annotations
@@ -38,62 +38,29 @@ LANDING_SCHEMA = (
 )
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Receipt landing files (Parquet) in a folder, read as a stream in arrival order."""
-    return spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+def landing_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = 1 << 28) -> DataFrame:
+    """Receipt landing files (Parquet) in a folder, read as a stream in arrival order, however many small files there are."""
+    return spark.readStream.schema(LANDING_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing_dir)
 
 
 def start_receipt_upserts(
     landing: DataFrame, table_dir: str, rejects_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start upserting typed receipts from a stream of landing rows."""
-    typed = type_payments(landing)
     order = order_struct(SOURCE_ORDER)
-    newest = typed.groupBy("payment_id").agg(
-        F.max_by(F.struct(*RECEIPT_COLUMNS[1:]), order).alias("_row"), F.max(order).alias("_order")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rejected = batch.where(F.col("payment_id").isNull())
         rejected.write.mode("overwrite").parquet(os.path.join(rejects_dir, f"batch={batch_id}"))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.where(F.col("payment_id").isNotNull()).select("payment_id", "_row.*", "_order")
+        newest = batch.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
+            F.max_by(F.struct(*RECEIPT_COLUMNS[1:]), order).alias("_row"), F.max(order).alias("_order")
+        )
+        changes = newest.select("payment_id", "_row.*", "_order")
         changes.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch={batch_id}"))
 
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-    rejects = trigger(
-        typed.where(F.col("payment_id").isNull())
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "rejects"))
-    ).start()
-    upserts = trigger(
-        newest.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "upserts"))
-    ).start()
-    return _Both(upserts, rejects)
-
-
-class _Both:
-    """The upsert and reject queries of one receipt stream, handled together."""
-
-    def __init__(self, main: StreamingQuery, side: StreamingQuery):
-        self.main, self.side = main, side
-
-    def awaitTermination(self, timeout: int | None = None):
-        self.main.awaitTermination(timeout)
-        return self.side.awaitTermination(timeout)
-
-    def stop(self) -> None:
-        self.main.stop()
-        self.side.stop()
-
-    @property
-    def queries(self) -> tuple[StreamingQuery, StreamingQuery]:
-        return self.main, self.side
+    writer = type_payments(landing).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def current_receipts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from campusledger.functions import names, values
 from campusledger.operators.fuzzy import similarity
-from campusledger.plans import loads, report
+from campusledger.plans import loads, master, report
 from campusledger.sources import dropfolder
 from campusledger.streaming import folder as folder_stream
+from campusledger.streaming import receipts
 
 
 def one(spark, text, column):
@@ -53,6 +54,16 @@ def test_live_folder_is_routed_and_streamed(spark, tmp_path):
     assert streamed.count() > 0 and sorted(streamed.collect()) == sorted(batch.collect())
 
 
+def test_many_small_receipt_files_are_one_batch(spark, small_dir, tmp_path):
+    landed = spark.read.parquet(f"{small_dir}/mag_payments.parquet")
+    landed.repartition(6).write.parquet(str(tmp_path / "landing"))
+    out = [str(tmp_path / name) for name in ("table", "rejects", "progress")]
+    receipts.start_receipt_upserts(receipts.landing_stream(spark, str(tmp_path / "landing")), *out).awaitTermination()
+    assert [p.name for p in (tmp_path / "table").glob("batch=*")] == ["batch=0"]
+    ids = master.type_payments(landed).where("payment_id is not null").select("payment_id")
+    assert receipts.current_receipts(spark, out[0]).count() == ids.distinct().count()
+
+
 def test_report_rows_with_equal_numbers_keep_their_values(spark):
     tree = report.classify_template(
         spark.createDataFrame([("1", "ИТОГО"), ("2", "Очное обучение"), ("3", "Направление подготовки Право"), ("4", "Б"), ("4", "А")], "row_num string, name string")
