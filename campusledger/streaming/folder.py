@@ -41,9 +41,9 @@ def drop_folder_stream(spark: SparkSession, folder: str, files_per_batch: int =
     )
 
 
-def listing_stream(spark: SparkSession, listing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A folder of Parquet listing files (``binaryFile`` columns) read as a stream."""
-    return spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(listing_dir)
+def listing_stream(spark: SparkSession, listing_dir: str, bytes_per_batch: int = 1 << 28) -> DataFrame:
+    """A folder of Parquet listing files (``binaryFile`` columns) read as a stream, however many small files there are."""
+    return spark.readStream.schema(LISTING_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(listing_dir)
 
 
 def start_folder_ingest(
@@ -51,7 +51,7 @@ def start_folder_ingest(
 ) -> StreamingQuery:
     """Start parsing a stream of files into ``cells_dir``; unreadable files go to ``errors_dir``."""
     unique_files = files.select("path", "modification_time", "content").dropDuplicates(["path", "modification_time"])
-    parsed = dropfolder.parse_files(unique_files)
+    parsed = dropfolder.parse_files(unique_files, kinds=["cell", "status"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -64,6 +64,14 @@ def test_many_small_receipt_files_are_one_batch(spark, small_dir, tmp_path):
     assert receipts.current_receipts(spark, out[0]).count() == ids.distinct().count()
 
 
+def test_many_small_listing_files_are_one_batch(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/drop_files.parquet").repartition(6).write.parquet(str(tmp_path / "listing"))
+    out = [str(tmp_path / name) for name in ("cells", "errors", "progress")]
+    folder_stream.start_folder_ingest(folder_stream.listing_stream(spark, str(tmp_path / "listing")), *out).awaitTermination()
+    batches = [p for p in (tmp_path / "cells").glob("batch=*") if spark.read.parquet(str(p)).count()]
+    assert [p.name for p in batches] == ["batch=0"]
+
+
 def test_report_rows_with_equal_numbers_keep_their_values(spark):
     tree = report.classify_template(
         spark.createDataFrame([("1", "ИТОГО"), ("2", "Очное обучение"), ("3", "Направление подготовки Право"), ("4", "Б"), ("4", "А")], "row_num string, name string")
