@@ -75,3 +75,10 @@ def test_imputed_day_is_stable(spark):
     first = _eval(spark, lambda c: CF.imputed_day(c, "2025-06-20", 60), ["K-1", "K-2", "K-1"])
     assert first[0] == first[2]
     assert all(dt.date(2025, 6, 20) <= d < dt.date(2025, 8, 19) for d in first)
+
+
+def test_strip_removes_every_unicode_space(spark):
+    chars = [chr(n) for n in range(1, 0x10000) if not 0xD800 <= n < 0xE000]
+    texts = [*(f"{c}{c}a{c}b{c}" for c in chars), "   \t", ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", CF.strip("t").alias("stripped")).collect()
+    assert [r.t for r in rows if r.stripped != r.t.strip()] == []

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
 from campusledger.plans import fetch, master, report, warehouse
-from campusledger.sources.landing import StoredTables, read_table
+from campusledger.sources.landing import MASTER_TABLES, StoredTables, read_table
 from campusledger.sources.store import TableStore
 
 
@@ -51,3 +52,17 @@ def test_layers_equal_jobs_over_staged_rows(spark, odd_dir, staged_dir, tmp_path
     stored = StoredTables(odd_dir, store, frozenset({"fact_mag_contracts", "dim_mag_applicants", "dim_mag_programs"}), landing=False)
     files_read = master.mart_contracts(spark, stored)._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(is_current" in files_read or "is_current" in files_read.split("PartitionFilters: ")[1]
+
+
+def test_rows_are_typed_once_for_all_layers(spark, small_dir, tmp_path, monkeypatch):
+    files, calls = read_table(spark, small_dir, "drop_files"), Counter()
+    with monkeypatch.context() as patch:
+        for name in ("type_contracts", "type_schedules", "type_payments"):
+            patch.setattr(master, name, lambda rows, name=name, typing=getattr(master, name): calls.update([name]) or typing(rows))
+        warehouse.run_layers(spark, "mag", files, small_dir, str(tmp_path), layers=("stg", "ods", "dds"))
+    assert calls == {"type_contracts": 1, "type_schedules": 1, "type_payments": 1}
+    store = TableStore(spark, str(tmp_path))
+    staged = StoredTables(small_dir, store, frozenset(MASTER_TABLES))
+    for table, job in {"fact_mag_contracts": master.fact_contracts, "fact_mag_schedules": master.fact_schedules, "fact_mag_payments": master.fact_payments}.items():
+        expected, got = job(spark, staged), store.read(table)
+        assert expected.count() > 0 and sorted(got.select(*expected.columns).collect(), key=str) == sorted(expected.collect(), key=str)
